@@ -50,6 +50,40 @@ MART_SCHEMA = StructType([
 ])
 MART_COLUMNS = [f.name for f in MART_SCHEMA.fields]
 
+# Audit stamp used by the table-folder entry points unless one is given, so
+# that reruns of a report produce identical rows.
+DEFAULT_AS_OF = "20250701000000"
+
+# DuckDB: the positional fields of a raw TSV line, 1-based. A field opening
+# with a double quote runs to the next double quote or the line end; empty
+# fields are NULL.
+LINE_FIELDS_SQL = (
+    "list_transform(regexp_extract_all(line, '(?:^|\\t)(\"[^\"]*(?:\"|$)|[^\\t]*)', 1), "
+    "lambda x: nullif(regexp_replace(x, '^\"|\"$', '', 'g'), ''))"
+)
+
+# DuckDB: the mart's rows for every day of the integrated log (channel 01).
+THEME_VISIT_ROWS_SQL = rf"""
+WITH parsed AS (
+  SELECT dt AS base_dt, {LINE_FIELDS_SQL} AS f FROM app_log_lines WHERE poc = '01'
+), logs AS (
+  SELECT base_dt, f[2] AS vstr_id, f[6] AS mbr_id, lower(trim(f[29])) AS page,
+         lower(trim(f[30])) AS actn, trim(split_part(f[64], '_', 1)) AS code
+  FROM parsed
+), themes AS (
+  SELECT seq, title FROM app_themes WHERE lower(trim(dbsts)) = 'o'
+)
+SELECT CASE WHEN l.mbr_id = '\N' THEN NULL ELSE l.mbr_id END AS mbr_id,
+       l.vstr_id AS dvc_id, t.title,
+       CASE WHEN l.page = '/intro' THEN 'Y' ELSE 'N' END AS ldng_them_vst_yn,
+       CASE WHEN l.page = '/main' THEN 'Y' ELSE 'N' END AS main_them_vst_yn,
+       '{DEFAULT_AS_OF}' AS ld_dttm, '{DEFAULT_AS_OF}' AS mart_upd_dttm, t.seq, l.base_dt
+FROM logs l
+JOIN themes t
+  ON CASE WHEN regexp_full_match(l.code, '[+-]?[0-9]+') THEN TRY_CAST(l.code AS INTEGER) END = t.seq
+WHERE l.page IN ('/main', '/intro') AND l.actn = 'unknown'
+"""
+
 
 def active_themes(themes: DataFrame) -> DataFrame:
     """``seq, title`` of catalog rows whose status, trimmed and lower-cased, is ``o``."""
