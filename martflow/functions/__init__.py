@@ -1,6 +1,6 @@
 """Column expressions: text rules, strict JSON fields and AES decryption."""
 
-from martflow.functions.crypto import decrypt_base64, encrypt_base64, validate_key
+from martflow.functions.crypto import decrypt_base64, decrypt_column, encrypt_base64, validate_key
 from martflow.functions.json import extract_json_fields
 from martflow.functions.text import (
     audit_stamp,
@@ -21,6 +21,7 @@ __all__ = [
     "audit_stamp",
     "concat_fields",
     "decrypt_base64",
+    "decrypt_column",
     "encrypt_base64",
     "extract_json_fields",
     "field_count",

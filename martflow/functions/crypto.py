@@ -50,3 +50,11 @@ def encrypt_base64(c: ColumnOrName, key: bytes | str, mode: str = "GCM") -> Colu
     """Base64 of the column's UTF-8 text encrypted under the key (NULL stays NULL)."""
     raw = validate_key(key)
     return F.base64(F.aes_encrypt(_col(c).cast("binary"), F.lit(raw), F.lit(_mode(mode))))
+
+
+def decrypt_column(df, col: str, key: bytes | str, mode: str = "GCM", out: str | None = None):
+    """Decrypt a Base64 ciphertext column across a table (see :func:`decrypt_base64`).
+
+    The result replaces ``col`` unless ``out`` names a new column.
+    """
+    return df.withColumn(out or col, decrypt_base64(col, key, mode))

@@ -108,8 +108,18 @@ def theme_visit_rows(log: DataFrame, themes: DataFrame, as_of=None,
              .withColumn("page", page)
              .withColumn("common_cd", leading_token("theme_code", "_")))
     views = null_sentinel_replace(views, "mbr_id")
+    return views_to_mart_rows(views, themes, as_of, broadcast_max_bytes)
+
+
+def views_to_mart_rows(views: DataFrame, themes: DataFrame, as_of=None,
+                       broadcast_max_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Join filtered page views (``mbr_id, vstr_id, page, common_cd``) to active themes.
+
+    ``page`` is the normalised page (``/main`` or ``/intro``); a ``base_dt``
+    column, when present, is carried through.
+    """
     joined = join_dimension(views, active_themes(themes), "common_cd", "seq", broadcast_max_bytes)
-    carried = ["base_dt"] if "base_dt" in log.columns else []
+    carried = ["base_dt"] if "base_dt" in views.columns else []
     rows = joined.select(
         "mbr_id",
         F.col("vstr_id").alias("dvc_id"),
@@ -163,8 +173,19 @@ def publish_days(spark: SparkSession, log_root: str, themes: DataFrame, days: li
         return []
     raw = read_log_days(spark, log_root, days, poc).withColumnRenamed("dt", "base_dt")
     rows = theme_visit_rows(log_fields(raw, ["base_dt"]), themes, as_of)
+    return write_mart_days(spark, rows, days, mart_root, table)
+
+
+def write_mart_days(spark: SparkSession, rows: DataFrame, days: list[_dt.date], mart_root: str,
+                    table: str) -> list[str]:
+    """Write mart rows (with ``base_dt``) as one ORC directory per requested day.
+
+    Each requested day's directory is replaced on its own through dynamic
+    partition overwrite; a requested day with no rows gets an empty
+    directory; then every day is registered as a partition of ``table``.
+    """
     seen = Observation("published_days")
-    observed = rows.observe(seen, F.collect_set("base_dt").alias("days"))
+    observed = rows.select(*MART_COLUMNS).observe(seen, F.collect_set("base_dt").alias("days"))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("base_dt").orc(mart_root))
     wanted = [d.strftime("%Y%m%d") for d in days]

@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def write_orc(df: DataFrame, path: str) -> None:
@@ -22,10 +23,15 @@ def write_orc(df: DataFrame, path: str) -> None:
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the directory with headerless CSV.
 
-    Spark's CSV writer trims surrounding spaces and writes NULL as empty, so
-    empty text reads back as NULL.
+    Text values lose surrounding spaces (other white space such as tabs is
+    kept) and NULL is written as empty, so empty text reads back as NULL.
     """
-    df.write.mode("overwrite").option("header", "false").csv(path)
+    trimmed = df.select(*[F.trim(F.col(f"`{f.name}`")).alias(f.name)
+                          if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+                          for f in df.schema.fields])
+    (trimmed.write.mode("overwrite").option("header", "false")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
 def write_parquet_new(df: DataFrame, path: str) -> None:
