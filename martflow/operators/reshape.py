@@ -37,8 +37,5 @@ def pivot_first(df: DataFrame, key: str, on: str, value: str, values: list[str]
         return grouped.agg(F.first(value))
     # The earliest rank per cell first, then the smallest value among its ties.
     rank = F.struct(*order_by, F.col(value).isNull().alias("__null_last"), F.col(value))
-    picked = grouped.agg(F.min(rank).alias("__first"))
-    cols = [c for c in picked.columns if c != key]
-    if len(cols) == 1 and cols[0] == "__first":
-        return picked
-    return picked.select(key, *[F.col(f"`{c}`")[value].alias(c) for c in cols])
+    picked = grouped.agg(F.min(rank))
+    return picked.select(key, *[F.col(f"`{c}`")[value].alias(c) for c in picked.columns if c != key])
