@@ -55,12 +55,20 @@ def _ddl(schema: StructType, skip: set[str]) -> str:
 
 
 def ensure_partitioned_table(spark: SparkSession, table: str, schema: StructType, location: str,
-                             partition_col: str = "base_dt", fmt: str = "orc") -> None:
-    """Create the day-partitioned table over ``location`` if it does not exist."""
-    cols = _ddl(schema, {partition_col})
+                             partition_col: str | list[str] = "base_dt", fmt: str = "orc",
+                             partition_types: dict[str, str] | None = None) -> None:
+    """Create the partitioned table over ``location`` if it does not exist.
+
+    Partition columns are text unless ``partition_types`` says otherwise.
+    """
+    parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
+    types = partition_types or {}
+    cols = _ddl(schema, set(parts))
+    part_ddl = ", ".join(f"`{p}` {types.get(p, 'string')}" for p in parts)
+    part_names = ", ".join(f"`{p}`" for p in parts)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({cols}, `{partition_col}` string) "
-        f"USING {fmt} PARTITIONED BY (`{partition_col}`) LOCATION {json.dumps(location)}"
+        f"CREATE TABLE IF NOT EXISTS {table} ({cols}, {part_ddl}) "
+        f"USING {fmt} PARTITIONED BY ({part_names}) LOCATION {json.dumps(location)}"
     )
 
 
@@ -86,3 +94,20 @@ def register_partitions(spark: SparkSession, table: str, locations: dict[str, st
         args[f"v{i}"], args[f"l{i}"] = value, location
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(specs), args=args)
     spark.catalog.refreshTable(table)
+
+
+def register_partition_specs(spark: SparkSession, table: str,
+                             specs: list[tuple[dict[str, object], str]]) -> None:
+    """Idempotently register partitions given as ``({column: value}, location)`` pairs."""
+    if not specs:
+        return
+    clauses, args = [], {}
+    for i, (spec, location) in enumerate(specs):
+        parts = []
+        for j, (col, value) in enumerate(spec.items()):
+            parts.append(f"`{col}` = :v{i}_{j}")
+            args[f"v{i}_{j}"] = value
+        clauses.append(f"PARTITION ({', '.join(parts)}) LOCATION :l{i}")
+        args[f"l{i}"] = location
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(clauses), args=args)
+    spark.catalog.refreshTable(table)
