@@ -17,8 +17,9 @@ on its own, so days can be rerun, skipped or resumed in any order.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -180,25 +181,23 @@ def write_mart_days(spark: SparkSession, rows: DataFrame, days: list[_dt.date],
                     table: str) -> list[str]:
     """Write mart rows (with ``base_dt``) as one ORC directory per requested day.
 
-    Each requested day's directory is replaced on its own through dynamic
-    partition overwrite; a requested day with no rows gets an empty
-    directory; then every day is registered as a partition of ``table``.
+    Every requested day's directory is first replaced by an empty one (small
+    parallel jobs that read nothing), then the rows are written in one job
+    with dynamic partition overwrite, which replaces only the directories of
+    days that have rows. So each requested day ends up holding exactly this
+    run's rows, even when it has none, and no other day is touched. Finally
+    every requested day is registered as a partition of ``table``.
     """
-    seen = Observation("published_days")
-    observed = rows.select(*MART_COLUMNS).observe(seen, F.collect_set("base_dt").alias("days"))
-    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("base_dt").orc(mart_root))
-    wanted = [d.strftime("%Y%m%d") for d in days]
-    written = set(seen.get.get("days") or [])
     root = mart_root.rstrip("/")
-    locations = {d: f"{root}/base_dt={d}" for d in wanted}
+    locations = {d.strftime("%Y%m%d"): f"{root}/base_dt={d:%Y%m%d}" for d in days}
     empty = spark.createDataFrame([], MART_SCHEMA).drop("base_dt")
-    for d in wanted:
-        if d not in written:
-            write_orc(empty, locations[d])
+    with ThreadPoolExecutor(max_workers=min(8, len(locations))) as pool:
+        list(pool.map(lambda loc: write_orc(empty, loc), locations.values()))
+    (rows.select(*MART_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("base_dt").orc(mart_root))
     ensure_partitioned_table(spark, table, MART_SCHEMA, mart_root)
     register_partitions(spark, table, locations)
-    return [locations[d] for d in wanted]
+    return list(locations.values())
 
 
 def publish_day(spark: SparkSession, log_root: str, themes: DataFrame, year: str, month: str,

@@ -9,7 +9,7 @@ directory as a partition of its catalog table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,13 +21,20 @@ from martflow.streaming.clicks import batch_folder, start_batch_writer
 
 
 def write_batch_by_day(batch: DataFrame, batch_id: int, root: str, fmt: str = "orc") -> list[str]:
-    """Write one micro-batch under ``base_dt=<day>/batch=<id>``; return the days written."""
-    seen = Observation(f"batch_days_{batch_id}")
-    out = batch.withColumn("batch", F.lit(batch_id).cast("long"))
-    (out.observe(seen, F.collect_set("base_dt").alias("days"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("base_dt", "batch").format(fmt).save(root))
-    return sorted(seen.get.get("days") or [])
+    """Write one micro-batch under ``base_dt=<day>/batch=<id>``; return the days written.
+
+    The batch is persisted so that listing its days and writing it read the
+    source once.
+    """
+    batch = batch.persist()
+    try:
+        days = sorted(r[0] for r in batch.select("base_dt").distinct().collect())
+        (batch.withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("base_dt", "batch").format(fmt).save(root))
+    finally:
+        batch.unpersist()
+    return days
 
 
 def start_theme_visit_mart(lines: DataFrame, themes: DataFrame, mart_root: str, table: str,
