@@ -177,25 +177,35 @@ def publish_days(spark: SparkSession, log_root: str, themes: DataFrame, days: li
     return write_mart_days(spark, rows, days, mart_root, table)
 
 
+def registered_days(spark: SparkSession, table: str, partition_col: str = "base_dt") -> set[str]:
+    """Days already registered as partitions of ``table`` (catalog metadata only)."""
+    prefix = f"{partition_col}="
+    return {r[0][len(prefix):] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()
+            if r[0].startswith(prefix)}
+
+
 def write_mart_days(spark: SparkSession, rows: DataFrame, days: list[_dt.date], mart_root: str,
                     table: str) -> list[str]:
     """Write mart rows (with ``base_dt``) as one ORC directory per requested day.
 
-    Every requested day's directory is first replaced by an empty one (small
-    parallel jobs that read nothing), then the rows are written in one job
-    with dynamic partition overwrite, which replaces only the directories of
-    days that have rows. So each requested day ends up holding exactly this
-    run's rows, even when it has none, and no other day is touched. Finally
-    every requested day is registered as a partition of ``table``.
+    The rows are written in one job with dynamic partition overwrite, which
+    replaces only the directories of days that have rows. Requested days that
+    were published before are first replaced by empty directories (small
+    parallel jobs that read nothing), so a day that now yields no rows loses
+    its old rows too; no other day is touched. Finally every requested day is
+    registered as a partition of ``table`` (the catalog creates the directory
+    of a day without rows).
     """
+    ensure_partitioned_table(spark, table, MART_SCHEMA, mart_root)
     root = mart_root.rstrip("/")
     locations = {d.strftime("%Y%m%d"): f"{root}/base_dt={d:%Y%m%d}" for d in days}
-    empty = spark.createDataFrame([], MART_SCHEMA).drop("base_dt")
-    with ThreadPoolExecutor(max_workers=min(8, len(locations))) as pool:
-        list(pool.map(lambda loc: write_orc(empty, loc), locations.values()))
+    stale = [loc for d, loc in locations.items() if d in registered_days(spark, table)]
+    if stale:
+        empty = spark.createDataFrame([], MART_SCHEMA).drop("base_dt")
+        with ThreadPoolExecutor(max_workers=min(8, len(stale))) as pool:
+            list(pool.map(lambda loc: write_orc(empty, loc), stale))
     (rows.select(*MART_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("base_dt").orc(mart_root))
-    ensure_partitioned_table(spark, table, MART_SCHEMA, mart_root)
     register_partitions(spark, table, locations)
     return list(locations.values())
 

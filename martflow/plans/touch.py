@@ -63,9 +63,15 @@ def _day_of_path(path: Column) -> Column:
 
 
 def read_touch_days(spark: SparkSession, touch_root: str, days: list[_dt.date]) -> DataFrame:
-    """Day folders ``yyyy/MM/dd/*/*`` of the touch log, with ``base_dt`` from the path."""
-    paths = [day_path(touch_root, "ymd/any/any", d) for d in days]
-    raw = spark.read.schema(tsv_schema(TOUCH_WIDTH)).options(**tsv_options()).csv(paths)
+    """Day folders ``yyyy/MM/dd`` of the touch log, with ``base_dt`` from the path.
+
+    Every file below a day folder (its ``*/*`` hour files) is read; listing
+    the day folders recursively avoids expanding one glob per hour folder on
+    the driver.
+    """
+    paths = [day_path(touch_root, "yyyy/MM/dd", d) for d in days]
+    raw = (spark.read.schema(tsv_schema(TOUCH_WIDTH)).options(**tsv_options())
+           .option("recursiveFileLookup", "true").csv(paths))
     return touch_fields(raw.withColumn("base_dt", _day_of_path(F.col("_metadata.file_path"))),
                         ["base_dt"])
 
