@@ -225,12 +225,12 @@ def visitor_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     return activity_quantiles(parsed_log(spark, tables_dir))
 
 
-def late_lines(log: DataFrame) -> DataFrame:
-    """Per day folder and channel: lines whose own log day is before, after or unreadable."""
+def late_lines(log: DataFrame, keys: tuple[str, ...] = ("dt", "poc")) -> DataFrame:
+    """Per day folder (and ``keys``): lines whose own log day is before, after or unreadable."""
     stamp = F.col("_c0")
     valid = stamp.rlike(r"^[0-9]{14}\z") & F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmss")).isNotNull()
     log_day = F.when(valid, F.substring(stamp, 1, 8))
-    return log.withColumn("log_day", log_day).groupBy("dt", "poc").agg(
+    return log.withColumn("log_day", log_day).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("log_day") < F.col("dt"), 1)).alias("n_late"),
         F.count(F.when(F.col("log_day") > F.col("dt"), 1)).alias("n_early"),
@@ -252,3 +252,22 @@ SELECT dt, poc, count(*) AS n_lines, count(*) FILTER (WHERE log_day < dt) AS n_l
        count(*) FILTER (WHERE log_day IS NULL) AS n_bad_time
 FROM d GROUP BY dt, poc
 """
+
+
+def touch_log_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per touch day folder and hour folder: lines logged on another day or with a bad time."""
+    configure(spark)
+    lines = _read(spark, tables_dir, "touch_log_lines")
+    return late_lines(parse_tsv_lines(lines, "line", 29, keep=["dt", "hh"]), ("dt", "hh"))
+
+
+TOUCH_LOG_LATE_LINES_SQL = f"""
+WITH p AS (SELECT dt, hh, {LINE_FIELDS_SQL}[1] AS t FROM touch_log_lines),
+d AS (SELECT dt, hh, CASE WHEN regexp_full_match(t, '[0-9]{{14}}')
+                           AND try_strptime(t, '%Y%m%d%H%M%S') IS NOT NULL
+                          THEN substr(t, 1, 8) END AS log_day FROM p)
+SELECT dt, hh, count(*) AS n_lines, count(*) FILTER (WHERE log_day < dt) AS n_late,
+       count(*) FILTER (WHERE log_day > dt) AS n_early,
+       count(*) FILTER (WHERE log_day IS NULL) AS n_bad_time
+FROM d GROUP BY dt, hh
+"""

@@ -20,6 +20,7 @@ CASES = {
     "visitor_theme_history": (reports.visitor_theme_history, reports.VISITOR_THEME_HISTORY_SQL),
     "page_view_counts": (reports.page_view_counts, reports.PAGE_VIEW_COUNTS_SQL),
     "app_log_late_lines": (reports.app_log_late_lines, reports.APP_LOG_LATE_LINES_SQL),
+    "touch_log_late_lines": (reports.touch_log_late_lines, reports.TOUCH_LOG_LATE_LINES_SQL),
     "project_literals": (extracts.project_visit_literals, extracts.PROJECT_LITERALS_SQL),
     "group_count": (people.group_count_by_job, people.GROUP_COUNT_SQL),
     "group_max_distinct": (people.group_max_distinct_by_job, people.GROUP_MAX_DISTINCT_SQL),
