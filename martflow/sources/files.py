@@ -56,10 +56,14 @@ def parse_tsv(line: Column | str, width: int, quote: str = '"') -> Column:
 
 def parse_tsv_lines(df: DataFrame, line_col: str, width: int, keep: list[str] | None = None,
                     quote: str = '"') -> DataFrame:
-    """Replace a raw-line column by its positional fields, keeping ``keep`` columns."""
+    """Replace a raw-line column by its positional fields, keeping ``keep`` columns.
+
+    The parse runs once per line: it is produced by a generator, so filters on
+    the fields are applied to its output instead of being pushed below it with
+    a second copy of the parse.
+    """
     keep = keep or []
-    parsed = df.select(*keep, parse_tsv(line_col, width, quote).alias("__fields"))
-    return parsed.select(*keep, "__fields.*")
+    return df.select(*keep, F.inline(F.array(parse_tsv(line_col, width, quote))))
 
 
 # Day-folder layouts of the raw and curated stores. Tokens yyyy, MM and dd are
