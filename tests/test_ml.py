@@ -79,3 +79,38 @@ def test_assemble_leaves_out_null_features(spark):
     got = models.assemble(df).select("id", vector_to_array("features")).collect()
     assert [(r[0], list(r[1])) for r in got] == [(1, [170.0, 60.0, 30.0])]
     assert models.labeled_points(df).count() == 1 and models.unlabeled(df).count() == 0
+
+
+def _accuracy(scored):
+    rs = scored.collect()
+    return sum(r.prediction == r.label for r in rs) / len(rs), rs
+
+
+def test_held_out_accuracy(spark, data_root):
+    bodies = spark.read.parquet(f"{data_root}/sf0.01/body_measurements.parquet")
+    train, test = models.labeled_points(bodies).randomSplit([0.8, 0.2], seed=7)
+    model = models.fit_logreg(train)
+    acc, _ = _accuracy(models.scores(model.transform(test), ["label"]))
+    assert acc >= 0.7
+
+
+def test_chain_training_accuracy(spark, data_root):
+    bodies = spark.read.parquet(f"{data_root}/sf0.01/body_measurements.parquet")
+    train = models.complete_rows(bodies.where("gender IS NOT NULL")).selectExpr("*", "gender AS label")
+    model = models.chain().fit(train)
+    acc, rs = _accuracy(models.scores(model.transform(train), ["label"]))
+    assert acc >= 0.75
+    assert all(0.0 <= r.probability <= 1.0 and r.prediction == (1.0 if r.probability > 0.5 else 0.0)
+               for r in rs)
+
+
+def test_libsvm_model_laws(spark, data_root, tmp_path):
+    src = str(tmp_path / "samples")
+    spark.read.parquet(f"{data_root}/sf0.01/sparse_samples.parquet").select("line").write.text(src)
+    from martflow.sources.files import read_libsvm
+    samples = read_libsvm(spark, src, 200)
+    scored = models.scores(models.fit_logreg(samples).transform(samples), ["label"])
+    acc, rs = _accuracy(scored)
+    labels = Counter(r.label for r in rs)
+    assert acc >= max(labels.values()) / len(rs)
+    assert all(r.prediction == (1.0 if r.probability > 0.5 else 0.0) for r in rs)

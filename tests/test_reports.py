@@ -99,3 +99,11 @@ def test_member_lookup_is_exact_and_capped(spark, tiny):
     got = reports.member_rows(all_rows, member, 350).collect()
     assert 0 < len(got) <= 350 and all(r.mbr_id == member for r in got)
     assert len(rows(reports.member_rows(all_rows, member, 1))) == 1
+
+
+def test_limit_rows_is_a_sub_bag(spark, tiny):
+    from collections import Counter
+    table = Counter(tuple(r) for r in spark.read.parquet(f"{tiny}/app_visit_daily.parquet").collect())
+    got = Counter(tuple(r) for r in visits.first_visit_rows(spark, tiny, 350).collect())
+    assert sum(got.values()) == min(350, sum(table.values()))
+    assert all(table[k] >= n for k, n in got.items())
