@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martflow.logs import routing
 from martflow.ml import models
-from martflow.plans import extracts, people, population, reports, theme_mart, visits
+from martflow.plans import extracts, people, population, reports, steps, theme_mart, visits
 from martflow.streaming import jobs
 from tests.conftest import bag, duck_rows, rows
 
@@ -48,6 +48,29 @@ CASES = {
     "stream_log_route": (jobs.stream_log_route, jobs.STREAM_LOG_ROUTE_SQL),
     "stream_theme_visit_mart": (jobs.stream_theme_visit_mart, jobs.STREAM_THEME_VISIT_MART_SQL),
     "publish_messages": (jobs.publish_log_messages, jobs.PUBLISH_MESSAGES_SQL),
+    "scan_lines_as_tsv": (steps.scan_lines_as_tsv, steps.SCAN_TSV_SQL),
+    "active_themes_sql": (steps.active_themes_sql, steps.ACTIVE_THEMES_SQL),
+    "load_default_format": (steps.load_default_format, steps.LOAD_DEFAULT_FORMAT_SQL),
+    "orc_round_trip": (steps.orc_round_trip, steps.ROUND_TRIP_SQL),
+    "csv_round_trip": (steps.csv_round_trip, steps.CSV_ROUND_TRIP_SQL),
+    "parquet_round_trip": (steps.parquet_round_trip, steps.ROUND_TRIP_SQL),
+    "rename_log_fields": (steps.rename_log_fields, steps.LOG_FIELDS_SQL),
+    "project_visit_columns": (steps.project_visit_columns, steps.PROJECT_VISIT_COLUMNS_SQL),
+    "touch_json_columns": (steps.touch_json_columns, steps.TOUCH_JSON_COLUMNS_SQL),
+    "page_view_lines": (steps.page_view_lines, steps.PAGE_VIEW_LINES_SQL),
+    "view_action_lines": (steps.view_action_lines, steps.VIEW_ACTION_LINES_SQL),
+    "touch_unknown_actions": (steps.touch_unknown_actions, steps.TOUCH_UNKNOWN_ACTIONS_SQL),
+    "member_sentinel_nulls": (steps.member_sentinel_nulls, steps.MEMBER_SENTINEL_NULLS_SQL),
+    "touch_action_filled": (steps.touch_action_filled, steps.TOUCH_ACTION_FILLED_SQL),
+    "people_from_table": (people.people_from_table, people.PEOPLE_SQL),
+    "normalized_pages": (steps.normalized_pages, steps.NORMALIZED_PAGES_SQL),
+    "theme_code_tokens": (steps.theme_code_tokens, steps.THEME_CODE_TOKENS_SQL),
+    "page_flags": (steps.page_flags, steps.PAGE_FLAGS_SQL),
+    "touch_visitors": (steps.touch_visitors, steps.TOUCH_VISITORS_SQL),
+    "touch_codes_stripped": (steps.touch_codes_stripped, steps.TOUCH_CODES_STRIPPED_SQL),
+    "visit_audit_columns": (steps.visit_audit_columns, steps.VISIT_AUDIT_COLUMNS_SQL),
+    "person_ages": (steps.person_ages, steps.PERSON_AGES_SQL),
+    "message_field_counts": (steps.message_field_counts, steps.MESSAGE_FIELD_COUNTS_SQL),
 }
 
 
