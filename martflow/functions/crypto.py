@@ -1,6 +1,6 @@
 """AES decryption of Base64 id columns, natively with ``try_aes_decrypt``.
 
-The contract is our own: Base64 text of AES ciphertext (GCM by default, as
+The format is our own: Base64 text of AES ciphertext (GCM by default, as
 produced by Spark's ``aes_encrypt``), a caller-supplied 16-, 24- or 32-byte
 key, and NULL for anything that does not decrypt. The key is checked before
 any plan is built, because ``try_aes_decrypt`` would silently turn a bad key

@@ -204,6 +204,17 @@ def publish(messages: DataFrame, topic: str, brokers: str | None = None,
         messages.write.mode("append").format(fmt).save(topic)
 
 
+def start_publish(stream: DataFrame, topic: str, checkpoint: str, brokers: str | None = None,
+                  fmt: str = "kafka", trigger: dict | None = None) -> StreamingQuery:
+    """Publish a stream of ``key, value`` rows continuously (at least once to Kafka)."""
+    writer = stream.select("key", "value").writeStream.option("checkpointLocation", checkpoint)
+    if fmt == "kafka":
+        writer = (writer.format("kafka").option("kafka.bootstrap.servers", brokers)
+                  .option("topic", topic).option("kafka.acks", "1"))
+        return _trigger(writer, trigger).start()
+    return _trigger(writer.format(fmt), trigger).start(topic)
+
+
 def consume(spark: SparkSession, topic: str, brokers: str | None = None,
             fmt: str = "kafka") -> DataFrame:
     """Read published messages back as ``key, value`` strings."""

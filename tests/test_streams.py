@@ -74,3 +74,13 @@ def test_publish_and_consume_through_folder(spark):
     df = spark.createDataFrame([("k1", "a,b,c"), (None, ",,")], "key string, value string")
     clicks.publish(df, topic, fmt="json")
     assert bag(rows(clicks.consume(spark, topic, fmt="json"))) == bag(rows(df))
+
+
+def test_publish_a_stream_through_folder(spark):
+    base = work_dir(spark, "test_stream_publish")
+    src = f"{base}/src"
+    write_part(spark, src, [msg(0, 1, "k", "a,b"), msg(1, 2, None, None)])
+    q = clicks.start_publish(clicks.read_files(spark, src), f"{base}/topic", f"{base}/ckpt",
+                             fmt="json", trigger=UNTIL_DONE)
+    q.awaitTermination()
+    assert bag(rows(clicks.consume(spark, f"{base}/topic", fmt="json"))) == bag([("k", "a,b"), (None, None)])
