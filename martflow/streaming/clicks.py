@@ -137,8 +137,12 @@ def start_tail(stream: DataFrame, out: str, checkpoint: str, n: int = 10,
                trigger: dict | None = None, show: Callable[[list], None] = print) -> StreamingQuery:
     """Pass every record through to ``out`` and show the first ``n`` of each batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(out, batch_id))
-        preview = batch.limit(n).collect()
+        batch = batch.persist()
+        try:
+            batch.write.mode("overwrite").parquet(batch_folder(out, batch_id))
+            preview = batch.limit(n).collect()
+        finally:
+            batch.unpersist()
         show([f"batch {batch_id}"] + [str(tuple(r)) for r in preview])
     return start_batch_writer(stream, write, checkpoint, trigger)
 
