@@ -271,3 +271,70 @@ SELECT dt, hh, count(*) AS n_lines, count(*) FILTER (WHERE log_day < dt) AS n_la
        count(*) FILTER (WHERE log_day IS NULL) AS n_bad_time
 FROM d GROUP BY dt, hh
 """
+
+
+# ------------------------------------------------------------ weekly rollup
+
+def weekly_theme_rollup(rows: DataFrame) -> DataFrame:
+    """Per ISO week (Monday start) and theme: mart views and distinct visitors.
+
+    Distinct visitors are exact; per week and theme they are de-duplicated
+    with a map-side combined aggregate before the count.
+    """
+    week = F.date_trunc("week", F.to_date("base_dt", "yyyyMMdd")).cast("date")
+    return (rows.withColumn("week_start", week).groupBy("week_start", "seq")
+            .agg(F.count(F.lit(1)).alias("n_views"), F.count_distinct("dvc_id").alias("n_visitors")))
+
+
+def theme_visit_weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_theme_rollup(mart_rows(spark, tables_dir))
+
+
+THEME_VISIT_WEEKLY_ROLLUP_SQL = f"""
+WITH m AS ({THEME_VISIT_ROWS_SQL})
+SELECT CAST(date_trunc('week', strptime(base_dt, '%Y%m%d')) AS DATE) AS week_start, seq,
+       count(*) AS n_views, count(DISTINCT dvc_id) AS n_visitors
+FROM m GROUP BY ALL
+"""
+
+
+# ------------------------------------------------------------ click lag profile
+
+def key_lag_profile(messages: DataFrame) -> DataFrame:
+    """Per minute of broker time: distinct messages, unreadable keys and producer lag.
+
+    Lag is broker time minus the producer time in the key, in whole seconds.
+    Redelivered copies (same topic, partition, offset) count once.
+    """
+    key = F.col("key")
+    produced = F.when(key.rlike(r"^[0-9]{14}\z"), F.try_to_timestamp(key, F.lit("yyyyMMddHHmmss")))
+    lag = F.unix_timestamp("ts") - F.unix_timestamp(produced)
+    distinct = messages.dropDuplicates(["topic", "partition", "offset"])
+    return (distinct.select(F.date_trunc("minute", "ts").alias("minute"), produced.alias("produced"),
+                            lag.alias("lag_s"))
+            .groupBy("minute").agg(
+                F.count(F.lit(1)).alias("n_messages"),
+                F.count(F.when(F.col("produced").isNull(), 1)).alias("n_bad_key"),
+                F.max("lag_s").alias("max_lag_s"),
+                F.count(F.when(F.col("lag_s") > 2, 1)).alias("n_lag_over_2s"),
+                F.count(F.when(F.col("lag_s") > 60, 1)).alias("n_lag_over_60s")))
+
+
+def click_key_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return key_lag_profile(_read(spark, tables_dir, "click_messages"))
+
+
+CLICK_KEY_LAG_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM click_messages),
+t AS (SELECT date_trunc('minute', ts) AS minute,
+             CASE WHEN regexp_full_match(key, '[0-9]{14}') THEN try_strptime(key, '%Y%m%d%H%M%S') END AS produced,
+             ts FROM d),
+l AS (SELECT minute, produced,
+             CAST(floor(epoch(ts)) AS BIGINT) - CAST(epoch(produced) AS BIGINT) AS lag_s FROM t)
+SELECT CAST(minute AS TIMESTAMP) AS minute, count(*) AS n_messages,
+       count(*) FILTER (WHERE produced IS NULL) AS n_bad_key, max(lag_s) AS max_lag_s,
+       count(*) FILTER (WHERE lag_s > 2) AS n_lag_over_2s,
+       count(*) FILTER (WHERE lag_s > 60) AS n_lag_over_60s
+FROM l GROUP BY minute
+"""

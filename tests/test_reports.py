@@ -21,6 +21,8 @@ CASES = {
     "page_view_counts": (reports.page_view_counts, reports.PAGE_VIEW_COUNTS_SQL),
     "app_log_late_lines": (reports.app_log_late_lines, reports.APP_LOG_LATE_LINES_SQL),
     "touch_log_late_lines": (reports.touch_log_late_lines, reports.TOUCH_LOG_LATE_LINES_SQL),
+    "theme_visit_weekly_rollup": (reports.theme_visit_weekly_rollup, reports.THEME_VISIT_WEEKLY_ROLLUP_SQL),
+    "click_key_lag": (reports.click_key_lag, reports.CLICK_KEY_LAG_SQL),
     "project_literals": (extracts.project_visit_literals, extracts.PROJECT_LITERALS_SQL),
     "group_count": (people.group_count_by_job, people.GROUP_COUNT_SQL),
     "group_max_distinct": (people.group_max_distinct_by_job, people.GROUP_MAX_DISTINCT_SQL),
