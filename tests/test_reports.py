@@ -88,7 +88,11 @@ def _norm(r):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, tiny, name):
     query, sql = CASES[name]
-    got = [_norm(r) for r in query(spark, tiny).collect()]
+    df = query(spark, tiny)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF",
+                                              "FlatMapGroupsInPandas", "MapInPandas"))
+    got = [_norm(r) for r in df.collect()]
     assert bag(got) == bag(duck_rows(tiny, sql))
 
 
@@ -132,3 +136,9 @@ def test_limit_rows_is_a_sub_bag(spark, tiny):
     got = Counter(tuple(r) for r in visits.first_visit_rows(spark, tiny, 350).collect())
     assert sum(got.values()) == min(350, sum(table.values()))
     assert all(table[k] >= n for k, n in got.items())
+
+
+def test_interval_sums_add_up_to_running_totals(spark, tiny):
+    per_interval = jobs.stream_field_sum(spark, tiny).groupBy("key").agg(F.sum("n_fields").alias("n"))
+    totals = jobs.stream_field_sum_cumulative(spark, tiny).select("key", "n_fields")
+    assert bag(rows(per_interval)) == bag(rows(totals))
