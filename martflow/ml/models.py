@@ -155,8 +155,10 @@ def _fitted(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, LogisticRe
     return bodies, fit_logreg(labeled_points(bodies))
 
 
-def ml_logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ml_logreg_fit(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit, keep the model at ``model_path`` (a fresh shared folder by default), return its terms."""
     _, model = _fitted(spark, tables_dir)
+    model.write().overwrite().save(model_path or work_dir(spark, "models") + "/logreg")
     return coefficient_rows(spark, model)
 
 
