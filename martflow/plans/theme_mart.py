@@ -199,7 +199,8 @@ def write_mart_days(spark: SparkSession, rows: DataFrame, days: list[_dt.date],
     ensure_partitioned_table(spark, table, MART_SCHEMA, mart_root)
     root = mart_root.rstrip("/")
     locations = {d.strftime("%Y%m%d"): f"{root}/base_dt={d:%Y%m%d}" for d in days}
-    stale = [loc for d, loc in locations.items() if d in registered_days(spark, table)]
+    published = registered_days(spark, table)
+    stale = [loc for d, loc in locations.items() if d in published]
     if stale:
         empty = spark.createDataFrame([], MART_SCHEMA).drop("base_dt")
         with ThreadPoolExecutor(max_workers=min(8, len(stale))) as pool:
