@@ -194,7 +194,8 @@ def write_mart_days(spark: SparkSession, rows: DataFrame, days: list[_dt.date],
     parallel jobs that read nothing), so a day that now yields no rows loses
     its old rows too; no other day is touched. Finally every requested day is
     registered as a partition of ``table`` (the catalog creates the directory
-    of a day without rows).
+    of a day without rows). If the write fails after that emptying, those
+    days stay empty until the job is rerun.
     """
     ensure_partitioned_table(spark, table, MART_SCHEMA, mart_root)
     root = mart_root.rstrip("/")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from martflow.functions.crypto import encrypt_base64
 from martflow.plans import touch
