@@ -23,6 +23,7 @@ CASES = {
     "touch_log_late_lines": (reports.touch_log_late_lines, reports.TOUCH_LOG_LATE_LINES_SQL),
     "theme_visit_weekly_rollup": (reports.theme_visit_weekly_rollup, reports.THEME_VISIT_WEEKLY_ROLLUP_SQL),
     "click_key_lag": (reports.click_key_lag, reports.CLICK_KEY_LAG_SQL),
+    "visit_daily_retention": (visits.visit_daily_retention, visits.VISIT_DAILY_RETENTION_SQL),
     "project_literals": (extracts.project_visit_literals, extracts.PROJECT_LITERALS_SQL),
     "group_count": (people.group_count_by_job, people.GROUP_COUNT_SQL),
     "group_max_distinct": (people.group_max_distinct_by_job, people.GROUP_MAX_DISTINCT_SQL),
