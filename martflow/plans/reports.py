@@ -26,6 +26,8 @@ from martflow.plans.theme_mart import (
     LINE_FIELDS_SQL,
     LOG_WIDTH,
     THEME_VISIT_ROWS_SQL,
+    log_fields,
+    theme_visit_rows,
     theme_visit_rows_from_lines,
 )
 from martflow.session import configure, table_path
@@ -338,3 +340,61 @@ SELECT CAST(minute AS TIMESTAMP) AS minute, count(*) AS n_messages,
        count(*) FILTER (WHERE lag_s > 60) AS n_lag_over_60s
 FROM l GROUP BY minute
 """
+
+
+# ------------------------------------------------------------ visitor sessions
+
+SESSION_GAP_MINUTES = 30
+
+
+def theme_view_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mart rows for every day with each view's own log time (``view_time``)."""
+    configure(spark)
+    lines = _read(spark, tables_dir, "app_log_lines").where(F.col("poc") == "01")
+    raw = parse_tsv_lines(lines.withColumnRenamed("dt", "base_dt"), "line", LOG_WIDTH, keep=["base_dt"])
+    log = log_fields(raw, ["base_dt"]).withColumn(
+        "view_time", F.when(F.col("log_time").rlike(r"^[0-9]{14}\z"),
+                            F.try_to_timestamp("log_time", F.lit("yyyyMMddHHmmss"))))
+    return theme_visit_rows(log, _read(spark, tables_dir, "app_themes"), DEFAULT_AS_OF,
+                            carry=("view_time",))
+
+
+def visitor_sessions(views: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per day folder and visitor: theme views and sessions split by gaps over ``gap_minutes``.
+
+    Views are first counted per (day, visitor, second); the per-visitor-day
+    window then orders at most 86,400 rows, so a visitor holding a large share
+    of all lines costs one bounded window partition, not its raw rows. Views
+    without a readable log time are left out.
+    """
+    per_second = (views.where(F.col("dvc_id").isNotNull() & F.col("view_time").isNotNull())
+                  .groupBy("base_dt", "dvc_id", "view_time").agg(F.count(F.lit(1)).alias("n")))
+    prev = F.lag("view_time").over(Window.partitionBy("base_dt", "dvc_id").orderBy("view_time"))
+    gap = F.unix_timestamp("view_time") - F.unix_timestamp(prev)
+    starts = per_second.withColumn(
+        "starts", F.when(prev.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
+    return starts.groupBy("base_dt", "dvc_id").agg(
+        F.sum("n").cast("long").alias("n_views"), F.sum("starts").cast("long").alias("n_sessions"))
+
+
+def theme_visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitor_sessions(theme_view_times(spark, tables_dir))
+
+
+THEME_VISIT_SESSIONS_SQL = f"""
+WITH p AS (SELECT dt AS base_dt, {LINE_FIELDS_SQL} AS f FROM app_log_lines WHERE poc = '01'),
+v AS (SELECT base_dt, f[2] AS dvc_id,
+             CASE WHEN regexp_full_match(f[1], '[0-9]{{14}}') THEN try_strptime(f[1], '%Y%m%d%H%M%S') END AS t,
+             lower(trim(f[29])) AS page, lower(trim(f[30])) AS actn,
+             trim(split_part(f[64], '_', 1)) AS code FROM p),
+themes AS (SELECT seq FROM app_themes WHERE lower(trim(dbsts)) = 'o'),
+m AS (SELECT v.base_dt, v.dvc_id, v.t FROM v JOIN themes th
+        ON CASE WHEN regexp_full_match(v.code, '[+-]?[0-9]+') THEN TRY_CAST(v.code AS INTEGER) END = th.seq
+      WHERE v.page IN ('/main', '/intro') AND v.actn = 'unknown' AND v.dvc_id IS NOT NULL AND v.t IS NOT NULL),
+s AS (SELECT base_dt, dvc_id, t, count(*) AS n FROM m GROUP BY ALL),
+g AS (SELECT *, lag(t) OVER (PARTITION BY base_dt, dvc_id ORDER BY t) AS prev FROM s)
+SELECT base_dt, dvc_id, CAST(sum(n) AS BIGINT) AS n_views,
+       CAST(sum(CASE WHEN prev IS NULL OR epoch(t) - epoch(prev) > {SESSION_GAP_MINUTES * 60} THEN 1 ELSE 0 END)
+            AS BIGINT) AS n_sessions
+FROM g GROUP BY ALL
+"""

@@ -56,7 +56,8 @@ def _named_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LOG_FIELDS_SQL = f"""
-SELECT dt, f[2] AS vstr_id, f[6] AS mbr_id, f[29] AS page_id, f[30] AS actn_id, f[64] AS theme_code
+SELECT dt, f[1] AS log_time, f[2] AS vstr_id, f[6] AS mbr_id, f[29] AS page_id, f[30] AS actn_id,
+       f[64] AS theme_code
 FROM (SELECT dt, {LINE_FIELDS_SQL} AS f FROM app_log_lines)
 """
 
@@ -162,8 +163,8 @@ def member_sentinel_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MEMBER_SENTINEL_NULLS_SQL = f"""
-SELECT dt, vstr_id, CASE WHEN mbr_id = '\\N' THEN NULL ELSE mbr_id END AS mbr_id, page_id, actn_id,
-       theme_code
+SELECT dt, log_time, vstr_id, CASE WHEN mbr_id = '\\N' THEN NULL ELSE mbr_id END AS mbr_id, page_id,
+       actn_id, theme_code
 FROM ({LOG_FIELDS_SQL})
 """
 

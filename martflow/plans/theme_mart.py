@@ -31,8 +31,8 @@ from martflow.sources.sinks import ensure_partitioned_table, register_partitions
 
 # Integrated log: at least 64 tab-separated fields; the ones the mart reads.
 LOG_WIDTH = 64
-LOG_FIELDS = {"_c1": "vstr_id", "_c5": "mbr_id", "_c28": "page_id", "_c29": "actn_id",
-              "_c63": "theme_code"}
+LOG_FIELDS = {"_c0": "log_time", "_c1": "vstr_id", "_c5": "mbr_id", "_c28": "page_id",
+              "_c29": "actn_id", "_c63": "theme_code"}
 
 MAIN_PAGE, INTRO_PAGE = "/main", "/intro"
 VIEW_ACTION = "unknown"
@@ -98,7 +98,8 @@ def log_fields(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def theme_visit_rows(log: DataFrame, themes: DataFrame, as_of=None,
-                     broadcast_max_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                     broadcast_max_bytes: int | None = DEFAULT_BROADCAST_BYTES,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Mart rows of a log frame with ``vstr_id, mbr_id, page_id, actn_id, theme_code``.
 
     A ``base_dt`` column, when present, is carried through. No aggregation and
@@ -109,15 +110,17 @@ def theme_visit_rows(log: DataFrame, themes: DataFrame, as_of=None,
              .withColumn("page", page)
              .withColumn("common_cd", leading_token("theme_code", "_")))
     views = null_sentinel_replace(views, "mbr_id")
-    return views_to_mart_rows(views, themes, as_of, broadcast_max_bytes)
+    return views_to_mart_rows(views, themes, as_of, broadcast_max_bytes, carry)
 
 
 def views_to_mart_rows(views: DataFrame, themes: DataFrame, as_of=None,
-                       broadcast_max_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                       broadcast_max_bytes: int | None = DEFAULT_BROADCAST_BYTES,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
     """Join filtered page views (``mbr_id, vstr_id, page, common_cd``) to active themes.
 
     ``page`` is the normalised page (``/main`` or ``/intro``); a ``base_dt``
-    column, when present, is carried through.
+    column, when present, is carried through, as are the ``carry`` columns
+    (appended after the mart's own).
     """
     joined = join_dimension(views, active_themes(themes), "common_cd", "seq", broadcast_max_bytes)
     carried = ["base_dt"] if "base_dt" in views.columns else []
@@ -129,9 +132,10 @@ def views_to_mart_rows(views: DataFrame, themes: DataFrame, as_of=None,
         yn_flag(F.col("page") == MAIN_PAGE).alias("main_them_vst_yn"),
         "seq",
         *carried,
+        *carry,
     )
     rows = with_audit_columns(rows, as_of)
-    return rows.select(*[c for c in MART_COLUMNS if c in rows.columns])
+    return rows.select(*[c for c in MART_COLUMNS if c in rows.columns], *carry)
 
 
 def theme_visit_rows_from_lines(lines: DataFrame, themes: DataFrame, as_of=None, poc: str = "01",
