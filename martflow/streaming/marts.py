@@ -5,6 +5,11 @@ dynamic partition overwrite, so a batch that is replayed after a restart
 replaces exactly what it wrote before and nothing else; the checkpoint holds
 the source offsets. The mart registers each new ``(base_dt, batch)``
 directory as a partition of its catalog table.
+
+Every micro-batch adds one directory per day it touches, so these queries
+default to a one-minute trigger (1,440 batches a day rather than 28,800 at
+three seconds). Finished days can be republished as single directories with
+the batch job (:func:`martflow.plans.theme_mart.publish_days`).
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ from martflow.plans.touch import STAGED_COLUMNS, cleanse, touch_fields_from_line
 from martflow.sources.sinks import ensure_partitioned_table, register_partition_specs
 from martflow.streaming.clicks import batch_folder, start_batch_writer
 
+MART_TRIGGER = {"processingTime": "1 minute"}
+
 
 def write_batch_by_day(batch: DataFrame, batch_id: int, root: str, fmt: str = "orc") -> list[str]:
     """Write one micro-batch under ``base_dt=<day>/batch=<id>``; return the days written.
@@ -56,7 +63,7 @@ def start_theme_visit_mart(lines: DataFrame, themes: DataFrame, mart_root: str,
         register_partition_specs(spark, table, [
             ({"base_dt": d, "batch": batch_id}, f"{root}/base_dt={d}/batch={batch_id}")
             for d in days])
-    return start_batch_writer(rows, write, checkpoint, trigger)
+    return start_batch_writer(rows, write, checkpoint, trigger or MART_TRIGGER)
 
 
 def read_stream_mart(spark: SparkSession, table: str) -> DataFrame:
@@ -71,7 +78,7 @@ def start_touch_cleanse(lines: DataFrame, key: bytes | str, stage_root: str, che
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_by_day(batch, batch_id, stage_root)
-    return start_batch_writer(rows, write, checkpoint, trigger)
+    return start_batch_writer(rows, write, checkpoint, trigger or MART_TRIGGER)
 
 
 def read_stream_staged(spark: SparkSession, stage_root: str) -> DataFrame:
