@@ -10,7 +10,9 @@ The check is done natively with Spark's variant parser: the text is parsed
 once wrapped in ``[...]`` and once as the value of ``{"v": ...}``. A parser
 that stops after the first complete value could ignore trailing text in one
 wrapping, but never in both, so requiring both to parse rejects every text
-that is not a single value.
+that is not a single value. Trailing text escapes a one-element ``[...]``
+wrapping only when it starts with ``]``, so the second parse runs only for
+texts holding a ``]``.
 """
 
 from __future__ import annotations
@@ -58,12 +60,18 @@ def extract_json_fields(
         })
     df.sparkSession.conf.set(DUPLICATE_KEYS_CONF, "true")
     body = F.col(col)
-    tmp_arr, tmp_obj = "__json_in_array", "__json_in_object"
-    parsed = df.withColumns({
-        tmp_arr: F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))),
-        tmp_obj: F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))),
-    })
-    valid = F.col(tmp_arr).isNotNull() & F.col(tmp_obj).isNotNull()
+    tmp_arr, tmp_valid = "__json_in_array", "__json_valid"
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    parsed = df.withColumn(tmp_arr, in_array)
+    # The wrapping must hold exactly one value. Text after it that starts with
+    # ']' can still hide from this check, so bodies holding a ']' are parsed
+    # a second time, wrapped as an object value.
+    single = F.size(F.try_variant_get(F.col(tmp_arr), "$", "array<variant>")) == 1
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    valid = F.when(F.col(tmp_arr).isNull() | ~single, F.lit(False)) \
+        .when(~body.contains("]"), F.lit(True)) \
+        .otherwise(in_object.isNotNull())
+    parsed = parsed.withColumn(tmp_valid, valid)
     return parsed.withColumns({
-        name: _strict_field(F.col(tmp_arr), valid, key) for key, name in zip(keys, names)
-    }).drop(tmp_arr, tmp_obj)
+        name: _strict_field(F.col(tmp_arr), F.col(tmp_valid), key) for key, name in zip(keys, names)
+    }).drop(tmp_arr, tmp_valid)

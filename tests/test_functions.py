@@ -114,6 +114,12 @@ def test_audit_stamp_fixed_and_validated(spark):
     ('{"a":"x"},{"a":"y"}', ""),
     ('{"a":"M1', ""),
     ("", ""),
+    ('{"a":"x"},"b"', ""),
+    ('{"a":"x"} ]', ""),
+    ('{"a":["x"]}', ""),
+    ('{"a":"x","b":[1]}', "x"),
+    ('{"b":[1],"a":"]"}', "]"),
+    ("null", ""),
 ])
 def test_strict_json_fields(spark, body, value):
     df = extract_json_fields(one_col(spark, [body], "b string"), "b", ["a"])
