@@ -105,17 +105,18 @@ def tokenize(df: DataFrame, col: str, out: str = "tokens") -> DataFrame:
 def token_counts(df: DataFrame, col: str) -> DataFrame:
     """Per non-empty token: occurrences and number of rows containing it.
 
-    Each row contributes its distinct tokens with their in-row counts, so the
+    Each row's tokens are sorted and exploded with their positions; a token
+    is the first of its run in the row when the previous sorted token
+    differs, which counts rows without a second pass or a per-row id. The
     only shuffle is the final per-token aggregate, combined map-side.
     """
     tokens = java_split(F.lower(F.col(col)), r"[ \t\n\x0B\f\r]")
-    per_row = (df.where(F.col(col).isNotNull())
-               .select(tokens.alias("tokens"))
-               .select("tokens", F.explode(F.array_distinct("tokens")).alias("token"))
-               .where(F.col("token") != ""))
-    in_row = F.size(F.filter("tokens", lambda t: t == F.col("token")))
-    return per_row.groupBy("token").agg(F.sum(in_row).cast("long").alias("n"),
-                                        F.count(F.lit(1)).alias("n_records"))
+    sorted_tokens = F.array_sort(F.filter(tokens, lambda t: t != ""))
+    rows = df.where(F.col(col).isNotNull()).select(sorted_tokens.alias("s"))
+    exploded = rows.select("s", F.posexplode("s").alias("pos", "token"))
+    first = (F.col("pos") == 0) | (F.get(F.col("s"), F.col("pos") - 1) != F.col("token"))
+    return exploded.groupBy("token").agg(F.count(F.lit(1)).alias("n"),
+                                         F.count(F.when(first, 1)).alias("n_records"))
 
 
 def sparse_parts(df: DataFrame, col: str = "features", size: int | None = None) -> DataFrame:
