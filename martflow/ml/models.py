@@ -105,18 +105,22 @@ def tokenize(df: DataFrame, col: str, out: str = "tokens") -> DataFrame:
 def token_counts(df: DataFrame, col: str) -> DataFrame:
     """Per non-empty token: occurrences and number of rows containing it.
 
-    Each row's tokens are sorted and exploded with their positions; a token
-    is the first of its run in the row when the previous sorted token
-    differs, which counts rows without a second pass or a per-row id. The
-    only shuffle is the final per-token aggregate, combined map-side.
+    Each row's tokens are sorted and paired with the token before them; a
+    token starts a new run in its row when that neighbour differs, which
+    counts rows without a second pass or a per-row id. Every step is linear
+    after the per-row sort, and the only shuffle is the final per-token
+    aggregate, combined map-side.
     """
     tokens = java_split(F.lower(F.col(col)), r"[ \t\n\x0B\f\r]")
-    sorted_tokens = F.array_sort(F.filter(tokens, lambda t: t != ""))
-    rows = df.where(F.col(col).isNotNull()).select(sorted_tokens.alias("s"))
-    exploded = rows.select("s", F.posexplode("s").alias("pos", "token"))
-    first = (F.col("pos") == 0) | (F.get(F.col("s"), F.col("pos") - 1) != F.col("token"))
-    return exploded.groupBy("token").agg(F.count(F.lit(1)).alias("n"),
-                                         F.count(F.when(first, 1)).alias("n_records"))
+    rows = df.where(F.col(col).isNotNull()).select(
+        F.array_sort(F.filter(tokens, lambda t: t != "")).alias("s"))
+    s = F.col("s")
+    before = F.when(F.size(s) > 0, F.concat(F.array(F.lit(None).cast("string")),
+                                            F.slice(s, 1, F.size(s) - 1)))
+    pairs = rows.select(F.inline(F.arrays_zip(s.alias("token"), before.alias("before"))))
+    first = F.col("before").isNull() | (F.col("before") != F.col("token"))
+    return pairs.groupBy("token").agg(F.count(F.lit(1)).alias("n"),
+                                      F.count(F.when(first, 1)).alias("n_records"))
 
 
 def sparse_parts(df: DataFrame, col: str = "features", size: int | None = None) -> DataFrame:
