@@ -27,7 +27,7 @@ from martflow.functions.text import leading_token, normalize_text, with_audit_co
 from martflow.operators.cleanse import null_sentinel_replace
 from martflow.operators.relational import DEFAULT_BROADCAST_BYTES, join_dimension
 from martflow.sources.files import day_path, parse_day, parse_tsv_lines, tsv_options, tsv_schema
-from martflow.sources.sinks import ensure_partitioned_table, register_partitions, write_orc
+from martflow.sources.sinks import ensure_partitioned_table, rebalanced, register_partitions, write_orc
 
 # Integrated log: at least 64 tab-separated fields; the ones the mart reads.
 LOG_WIDTH = 64
@@ -210,8 +210,8 @@ def write_mart_days(spark: SparkSession, rows: DataFrame, days: list[_dt.date],
         empty = spark.createDataFrame([], MART_SCHEMA).drop("base_dt")
         with ThreadPoolExecutor(max_workers=min(8, len(stale))) as pool:
             list(pool.map(lambda loc: write_orc(empty, loc), stale))
-    (rows.select(*MART_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("base_dt").orc(mart_root))
+    (rebalanced(rows.select(*MART_COLUMNS), "base_dt").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("base_dt").orc(mart_root))
     register_partitions(spark, table, locations)
     return list(locations.values())
 

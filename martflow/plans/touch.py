@@ -36,6 +36,7 @@ from martflow.plans.theme_mart import (
 )
 from martflow.session import configure, table_path
 from martflow.sources.files import day_path, parse_tsv_lines, tsv_options, tsv_schema
+from martflow.sources.sinks import rebalanced
 
 TOUCH_WIDTH = 29
 TOUCH_FIELDS = {"_c3": "dvc_id", "_c6": "session_id", "_c26": "page_id", "_c27": "actn_id",
@@ -122,7 +123,7 @@ def stage_days(spark: SparkSession, touch_root: str, days: list[_dt.date], key:
     """
     validate_key(key)
     rows = cleanse(read_touch_days(spark, touch_root, days), key, mode)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(rows, "base_dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("base_dt").orc(stage_root))
     return read_staged(spark, stage_root, days)
 

@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 
+def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
+    """Ask adaptive execution to pack rows by ``cols`` into advisory-size output partitions.
+
+    A filtered result written per day would otherwise leave one small file per
+    input task and day; rebalancing gathers each day into few, full files and
+    splits a large day over several tasks instead of funnelling it into one.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def write_orc(df: DataFrame, path: str) -> None:
     """Replace the directory with ORC files."""
     df.write.mode("overwrite").orc(path)

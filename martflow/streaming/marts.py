@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martflow.logs.routing import route
 from martflow.plans.theme_mart import MART_COLUMNS, MART_SCHEMA, theme_visit_rows_from_lines
 from martflow.plans.touch import STAGED_COLUMNS, cleanse, touch_fields_from_lines
-from martflow.sources.sinks import ensure_partitioned_table, register_partition_specs
+from martflow.sources.sinks import ensure_partitioned_table, rebalanced, register_partition_specs
 from martflow.streaming.clicks import batch_folder, start_batch_writer
 
 MART_TRIGGER = {"processingTime": "1 minute"}
@@ -36,7 +36,7 @@ def write_batch_by_day(batch: DataFrame, batch_id: int, root: str, fmt: str = "o
     batch = batch.persist()
     try:
         days = sorted(r[0] for r in batch.select("base_dt").distinct().collect())
-        (batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        (rebalanced(batch.withColumn("batch", F.lit(batch_id).cast("long")), "base_dt")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("base_dt", "batch").format(fmt).save(root))
     finally:
