@@ -138,6 +138,8 @@ def test_decrypt_round_trip_and_failures(spark):
     broken = df.select(F.concat(F.substring("c", 1, 5), F.lit("\n"), F.substring("c", 6, 1000))
                        .alias("c"))
     assert [r[0] for r in broken.select(decrypt_base64("c", KEY)).collect()] == ["M0001", "회원-7"]
+    # Made up for the test: empty text, non-Base64 text, NULL, and Base64 of plain letters
+    # that is not ciphertext under any key.
     bad = one_col(spark, ["", "!!not base64!!", None, "QUJDREVGR0hJSktMTU5PUFFSU1RVVldY"])
     assert [r[0] for r in bad.select(decrypt_base64("v", KEY)).collect()] == [None] * 4
     other = df.select(decrypt_base64("c", b"fedcba9876543210")).collect()
