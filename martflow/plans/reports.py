@@ -398,3 +398,38 @@ SELECT base_dt, dvc_id, CAST(sum(n) AS BIGINT) AS n_views,
             AS BIGINT) AS n_sessions
 FROM g GROUP BY ALL
 """
+
+
+# ------------------------------------------------------------ member affinity
+
+def member_affinity(rows: DataFrame, days: int = 28, k: int = 3) -> DataFrame:
+    """Per member, the ``k`` themes with most mart views in the last ``days`` days.
+
+    The window ends at the latest day in the mart (found with one small
+    aggregate). Views are counted per (member, theme) before ranking, so each
+    member's window holds at most one row per theme. Ties go to the smaller seq.
+    """
+    day = F.to_date("base_dt", "yyyyMMdd")
+    last = rows.agg(F.max(day).alias("d")).first()["d"]
+    if last is None:
+        return rows.sparkSession.createDataFrame([], "mbr_id string, rank int, seq int, n_views bigint")
+    recent = rows.where(F.col("mbr_id").isNotNull() & (day > F.date_sub(F.lit(last), days)))
+    counts = recent.groupBy("mbr_id", "seq").agg(F.count(F.lit(1)).alias("n_views"))
+    order = Window.partitionBy("mbr_id").orderBy(F.col("n_views").desc(), F.col("seq").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("mbr_id", "rank", "seq", "n_views")
+
+
+def member_theme_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return member_affinity(mart_rows(spark, tables_dir))
+
+
+MEMBER_THEME_AFFINITY_SQL = f"""
+WITH m AS ({THEME_VISIT_ROWS_SQL}),
+d AS (SELECT *, CAST(strptime(base_dt, '%Y%m%d') AS DATE) AS day FROM m),
+r AS (SELECT * FROM d WHERE mbr_id IS NOT NULL AND day > (SELECT max(day) FROM d) - 28),
+c AS (SELECT mbr_id, seq, count(*) AS n_views FROM r GROUP BY ALL),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY mbr_id ORDER BY n_views DESC, seq) AS INTEGER)
+             AS rank FROM c)
+SELECT mbr_id, rank, seq, n_views FROM k WHERE rank <= 3
+"""

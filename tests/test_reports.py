@@ -25,6 +25,7 @@ CASES = {
     "click_key_lag": (reports.click_key_lag, reports.CLICK_KEY_LAG_SQL),
     "visit_daily_retention": (visits.visit_daily_retention, visits.VISIT_DAILY_RETENTION_SQL),
     "theme_visit_sessions": (reports.theme_visit_sessions, reports.THEME_VISIT_SESSIONS_SQL),
+    "member_theme_affinity": (reports.member_theme_affinity, reports.MEMBER_THEME_AFFINITY_SQL),
     "project_literals": (extracts.project_visit_literals, extracts.PROJECT_LITERALS_SQL),
     "group_count": (people.group_count_by_job, people.GROUP_COUNT_SQL),
     "group_max_distinct": (people.group_max_distinct_by_job, people.GROUP_MAX_DISTINCT_SQL),
