@@ -165,9 +165,9 @@ def key_time(key: Column) -> Column:
 
 
 def minute_page_counts(batch: DataFrame) -> DataFrame:
-    """Messages per minute of producer time and page (third value field, NULL if none)."""
+    """Messages per minute of producer time and page (third ``,`` field, NULL if none)."""
     timed = batch.select(key_time(F.col("key")).alias("event_time"),
-                         F.get(java_split("value", ","), 2).alias("page"))
+                         F.get(F.split("value", ","), 2).alias("page"))
     return (timed.where(F.col("event_time").isNotNull())
             .groupBy(F.window("event_time", "1 minute").start.alias("window_start"), "page")
             .agg(F.count(F.lit(1)).alias("n")))

@@ -140,7 +140,7 @@ STREAM_PAGE_MINUTE_COUNTS_SQL = f"""
 WITH d AS (SELECT DISTINCT topic, partition, "offset", key, value FROM click_messages),
 t AS (SELECT CASE WHEN regexp_full_match(key, '[0-9]{{14}}')
                   THEN try_strptime(key, '%Y%m%d%H%M%S') END AS event_time,
-             ({_PARTS_SQL})[3] AS page
+             string_split(value, ',')[3] AS page
       FROM d)
 SELECT date_trunc('minute', event_time) AS window_start, page, count(*) AS n
 FROM t WHERE event_time IS NOT NULL GROUP BY ALL
