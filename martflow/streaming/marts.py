@@ -9,17 +9,24 @@ directory as a partition of its catalog table.
 Every micro-batch adds one directory per day it touches, so these queries
 default to a one-minute trigger (1,440 batches a day rather than 28,800 at
 three seconds). Finished days can be republished as single directories with
-the batch job (:func:`martflow.plans.theme_mart.publish_days`).
+:func:`republish_days`.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martflow.logs.routing import route
-from martflow.plans.theme_mart import MART_COLUMNS, MART_SCHEMA, theme_visit_rows_from_lines
+from martflow.plans.theme_mart import (
+    MART_COLUMNS,
+    MART_SCHEMA,
+    theme_visit_rows_from_lines,
+    write_mart_days,
+)
 from martflow.plans.touch import STAGED_COLUMNS, cleanse, touch_fields_from_lines
 from martflow.sources.sinks import ensure_partitioned_table, rebalanced, register_partition_specs
 from martflow.streaming.clicks import batch_folder, start_batch_writer
@@ -70,6 +77,19 @@ def read_stream_mart(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*MART_COLUMNS)
 
 
+def republish_days(spark: SparkSession, stream_table: str, days: list[_dt.date], mart_root: str,
+                   table: str) -> list[str]:
+    """Publish finished days of the continuous mart as one directory per day.
+
+    The rows of all micro-batches of each day are read through the stream
+    table (partition pruning keeps it to those days) and written to the daily
+    mart like the batch job does; readers can then use the daily table.
+    """
+    wanted = [d.strftime("%Y%m%d") for d in days]
+    rows = read_stream_mart(spark, stream_table).where(F.col("base_dt").isin(wanted))
+    return write_mart_days(spark, rows, days, mart_root, table)
+
+
 def start_touch_cleanse(lines: DataFrame, key: bytes | str, stage_root: str, checkpoint: str,
                         mode: str = "GCM", trigger: dict | None = None) -> StreamingQuery:
     """Cleanse a stream of touch lines (``dt, line``) and stage each batch per day."""

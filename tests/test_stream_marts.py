@@ -40,6 +40,10 @@ def test_stream_mart_restart_adds_only_new_rows(spark):
     assert bag(got) == bag([("v1", "20250601"), ("v2", "20250602")])
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     assert len(parts) == 2 and all(p.startswith("base_dt=") for p in parts)
+    daily = f"daily_{uuid.uuid4().hex[:8]}"
+    import datetime as dt
+    marts.republish_days(spark, table, [dt.date(2025, 6, 1), dt.date(2025, 6, 2)], f"{base}/daily", daily)
+    assert bag(rows(spark.table(daily).select("dvc_id", "base_dt"))) == bag(got)
 
 
 def test_replayed_batch_replaces_its_own_output(spark):
