@@ -65,15 +65,26 @@ def group_max_distinct(df: DataFrame, key: str, col: str, max_name: str = "max",
                                F.count_distinct(col).alias(distinct_name))
 
 
-def group_concat(df: DataFrame, key: str, label, name: str = "labels") -> DataFrame:
-    """Concatenate per key the labels sorted ascending, with no separator.
-
-    Labels are collected per group after Spark's partial aggregation, so a
-    group's labels must fit one task; the order is by code point.
+def group_concat(df: DataFrame, key: str, label, name: str = "labels",
+                 partitions: int | None = None) -> DataFrame:
+    """Concatenate per key its labels sorted by code point, with no separator.
+
+    Skew-safe: rows are range-partitioned by ``(key, label)``, each partition
+    joins its sorted run per key, and the final step joins the bounded number
+    of partial strings per key in partition order. No task holds more than one
+    partition's labels, however large a group is.
     """
-    return df.groupBy(key).agg(
-        F.array_join(F.array_sort(F.collect_list(label)), "").alias(name)
-    )
+    labeled = df.select(F.col(key).alias("__key"), label.alias("__label"))
+    spark = labeled.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism,
+                          int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = (labeled.repartitionByRange(n, "__key", "__label")
+              .withColumn("__part", F.spark_partition_id()))
+    partial = ranged.groupBy("__key", "__part").agg(
+        F.array_join(F.array_sort(F.collect_list("__label")), "").alias("__chunk"))
+    chunks = F.array_sort(F.collect_list(F.struct("__part", "__chunk")))
+    return partial.groupBy(F.col("__key").alias(key)).agg(
+        F.array_join(F.transform(chunks, lambda x: x["__chunk"]), "").alias(name))
 
 
 def limit_rows(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
