@@ -39,6 +39,7 @@ def level_rank(level: Column) -> Column:
 
 
 def normalized_level(c: str = "level") -> Column:
+    """The level trimmed of spaces and upper-cased (NULL stays NULL)."""
     return F.upper(F.trim(F.col(c)))
 
 
@@ -112,14 +113,17 @@ def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log records kept by the default rules, with their sink."""
     return route(_logs(spark, tables_dir), routes_table(spark))
 
 
 def log_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every routed log record rendered as a line in its sink's layout."""
     return render(log_route(spark, tables_dir))
 
 
 def log_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log records per UTC day, logger and normalised level."""
     return level_counts(_logs(spark, tables_dir))
 
 

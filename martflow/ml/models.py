@@ -35,6 +35,7 @@ def complete_rows(df: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
 
 
 def assembler(cols: list[str] = FEATURES, out: str = "features") -> VectorAssembler:
+    """Assembler of ``cols``, in order, into one dense feature vector."""
     return VectorAssembler(inputCols=cols, outputCol=out)
 
 
@@ -50,6 +51,7 @@ def labeled_points(df: DataFrame, label: str = LABEL, cols: list[str] = FEATURES
 
 
 def logistic_regression() -> LogisticRegression:
+    """Binary logistic regression: 10 iterations, L2 0.01, standardised, intercept, threshold 0.5."""
     return LogisticRegression(maxIter=MAX_ITER, regParam=REG_PARAM, standardization=True,
                               fitIntercept=True, threshold=THRESHOLD, featuresCol="features",
                               labelCol="label")
@@ -85,11 +87,13 @@ def chain() -> Pipeline:
 
 
 def save_and_load_model(model: LogisticRegressionModel, path: str) -> LogisticRegressionModel:
+    """Save a fitted regression model, replacing the path, and load it back."""
     model.write().overwrite().save(path)
     return LogisticRegressionModel.load(path)
 
 
 def save_and_load_chain(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a fitted assembler-plus-regression unit, replacing the path, and load it back."""
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
 
@@ -146,11 +150,13 @@ def _bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ml_assemble(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Body measurements with all features present, with the feature vector as an array."""
     df = assemble(_bodies(spark, tables_dir))
     return df.select("id", vector_to_array("features").alias("features"), "gender")
 
 
 def ml_labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled body measurements as ``id, label, features``."""
     df = labeled_points(_bodies(spark, tables_dir))
     return df.select("id", "label", vector_to_array("features").alias("features"))
 
@@ -168,11 +174,13 @@ def ml_logreg_fit(spark: SparkSession, tables_dir: str, model_path: str | None =
 
 
 def ml_logreg_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unlabelled body measurements scored by a model fitted on the labelled ones."""
     bodies, model = _fitted(spark, tables_dir)
     return scores(model.transform(assemble(unlabeled(bodies))), ["id"])
 
 
 def ml_model_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``ml_logreg_score``, scoring with the model after a save and load."""
     bodies, model = _fitted(spark, tables_dir)
     loaded = save_and_load_model(model, work_dir(spark, "models") + "/logreg")
     return scores(loaded.transform(assemble(unlabeled(bodies))), ["id"])
@@ -186,23 +194,27 @@ def _fitted_chain(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Pipe
 
 
 def ml_chain_fit_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit assembly and regression as one unit, then score raw unlabelled rows."""
     bodies, model = _fitted_chain(spark, tables_dir)
     return scores(model.transform(unlabeled(bodies)), ["id"])
 
 
 def ml_chain_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``ml_chain_fit_score``, scoring with the unit after a save and load."""
     bodies, model = _fitted_chain(spark, tables_dir)
     loaded = save_and_load_chain(model, work_dir(spark, "models") + "/chain")
     return scores(loaded.transform(unlabeled(bodies)), ["id"])
 
 
 def ml_tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-NULL log message with its lower-cased whitespace tokens."""
     configure(spark)
     logs = spark.read.parquet(table_path(tables_dir, "log_records"))
     return tokenize(logs, "message").select("message", "tokens")
 
 
 def ml_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences and containing records of every token in the log messages."""
     configure(spark)
     return token_counts(spark.read.parquet(table_path(tables_dir, "log_records")), "message")
 

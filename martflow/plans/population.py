@@ -35,11 +35,13 @@ def earliest_reports_wide(reports: DataFrame) -> DataFrame:
 
 
 def unpivot_city_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide city population table as ``city, year, pop`` rows."""
     configure(spark)
     return city_years_long(spark.read.parquet(table_path(tables_dir, "city_population")))
 
 
 def pivot_population_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population reports pivoted to one column per year, earliest report per cell."""
     configure(spark)
     return earliest_reports_wide(spark.read.parquet(table_path(tables_dir, "population_reports")))
 

@@ -66,6 +66,7 @@ def daily_theme_counts(rows: DataFrame) -> DataFrame:
 
 
 def theme_daily_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, intro and main views, distinct visitors and members per day and theme."""
     return daily_theme_counts(mart_rows(spark, tables_dir))
 
 
@@ -90,6 +91,7 @@ def approx_theme_visitors(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def theme_unique_visitors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct visitors per day and theme."""
     return approx_theme_visitors(mart_rows(spark, tables_dir))
 
 
@@ -102,6 +104,7 @@ def top_themes(rows: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_themes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the ten themes with most distinct visitors."""
     return top_themes(mart_rows(spark, tables_dir))
 
 
@@ -128,6 +131,7 @@ def day_pivot(rows: DataFrame, days: list[str]) -> DataFrame:
 
 def theme_visit_day_pivot(spark: SparkSession, tables_dir: str, year: int = 2025,
                           month: int = 6) -> DataFrame:
+    """One row per theme, one column per day of the month, mart rows per cell."""
     return day_pivot(mart_rows(spark, tables_dir), month_days(year, month))
 
 
@@ -155,6 +159,7 @@ def visitor_history(rows: DataFrame) -> DataFrame:
 
 
 def visitor_theme_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per visitor, the sorted themes seen, mart rows and distinct days."""
     return visitor_history(mart_rows(spark, tables_dir))
 
 
@@ -179,6 +184,7 @@ def busiest_member(rows: DataFrame) -> str | None:
 
 
 def member_visit_lookup(spark: SparkSession, tables_dir: str, member: str | None = None) -> DataFrame:
+    """Mart rows of one member (by default the one with most rows), at most 350."""
     rows = mart_rows(spark, tables_dir)
     if member is None:
         member = busiest_member(rows)
@@ -196,6 +202,7 @@ def page_views(log: DataFrame) -> DataFrame:
 
 
 def page_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and distinct visitors per day folder, channel and normalised page."""
     return page_views(parsed_log(spark, tables_dir))
 
 
@@ -224,6 +231,7 @@ def activity_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def visitor_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, approximate quantiles of lines per visitor, exact max and count."""
     return activity_quantiles(parsed_log(spark, tables_dir))
 
 
@@ -241,6 +249,7 @@ def late_lines(log: DataFrame, keys: tuple[str, ...] = ("dt", "poc")) -> DataFra
 
 
 def app_log_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day folder and channel, lines logged on another day or with a bad time."""
     return late_lines(parsed_log(spark, tables_dir))
 
 
@@ -289,6 +298,7 @@ def weekly_theme_rollup(rows: DataFrame) -> DataFrame:
 
 
 def theme_visit_weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mart views and distinct visitors per ISO week and theme."""
     return weekly_theme_rollup(mart_rows(spark, tables_dir))
 
 
@@ -323,6 +333,7 @@ def key_lag_profile(messages: DataFrame) -> DataFrame:
 
 
 def click_key_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute of broker time, distinct messages, bad keys and producer lag."""
     configure(spark)
     return key_lag_profile(_read(spark, tables_dir, "click_messages"))
 
@@ -378,6 +389,7 @@ def visitor_sessions(views: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
 
 
 def theme_visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day folder and visitor, theme views and 30-minute-gap sessions."""
     return visitor_sessions(theme_view_times(spark, tables_dir))
 
 
@@ -421,6 +433,7 @@ def member_affinity(rows: DataFrame, days: int = 28, k: int = 3) -> DataFrame:
 
 
 def member_theme_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member, the three most viewed themes of the last 28 mart days."""
     return member_affinity(mart_rows(spark, tables_dir))
 
 

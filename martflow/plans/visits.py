@@ -26,6 +26,7 @@ def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visit_daily_channel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, devices, members, visits and new visitors per day and channel."""
     return channel_summary(_visits(spark, tables_dir))
 
 
@@ -59,6 +60,7 @@ def returning_devices(visits: DataFrame, within_days: int = 7) -> DataFrame:
 
 
 def visit_daily_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and channel, devices and those seen again within 7 days."""
     return returning_devices(_visits(spark, tables_dir))
 
 

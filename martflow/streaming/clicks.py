@@ -73,6 +73,7 @@ def start_batch_writer(stream: DataFrame, write: Callable[[DataFrame, int], None
 
 
 def batch_folder(out: str, batch_id: int) -> str:
+    """The output folder of one micro-batch."""
     return f"{out.rstrip('/')}/batch={batch_id}"
 
 
@@ -182,6 +183,7 @@ def start_page_minute_counts(stream: DataFrame, out: str, checkpoint: str,
 
 
 def read_page_minute_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Per-minute page counts, the micro-batch partials added up."""
     return (spark.read.parquet(out).groupBy("window_start", "page")
             .agg(F.sum("n").cast("long").alias("n")))
 

@@ -32,6 +32,7 @@ def _run(query) -> None:
 
 
 def stream_field_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-3-second keyed field sums of the click stream, read back."""
     base = work_dir(spark, "stream_field_sum")
     _run(clicks.start_field_sum(_clicks(spark, tables_dir), f"{base}/out", f"{base}/checkpoint",
                                 UNTIL_DONE))
@@ -39,6 +40,7 @@ def stream_field_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_field_sum_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running keyed field totals of the click stream, read back."""
     base = work_dir(spark, "stream_cumulative")
     _run(clicks.start_cumulative_sum(_clicks(spark, tables_dir), f"{base}/out",
                                      f"{base}/checkpoint", UNTIL_DONE))
@@ -46,6 +48,7 @@ def stream_field_sum_cumulative(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every click message passed through (with per-batch previews), read back."""
     base = work_dir(spark, "stream_tail")
     _run(clicks.start_tail(_clicks(spark, tables_dir), f"{base}/out", f"{base}/checkpoint",
                            trigger=UNTIL_DONE))
@@ -60,20 +63,24 @@ def _file_sink(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
 
 
 def stream_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every comma field of every click message value, read back."""
     return _file_sink(spark, clicks.tokens(_clicks(spark, tables_dir)), "stream_explode")
 
 
 def stream_pair_one(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every click message paired with the count 1, read back."""
     return _file_sink(spark, clicks.pair_with_one(_clicks(spark, tables_dir)), "stream_pair_one")
 
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each click message once per (topic, partition, offset), read back."""
     deduped = clicks.dedup_messages(_clicks(spark, tables_dir))
     return _file_sink(spark, deduped, "stream_dedup").select(
         "topic", "partition", "offset", "ts", "key", "value")
 
 
 def stream_page_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """De-duplicated click messages per producer minute and page, read back."""
     base = work_dir(spark, "stream_page_minutes")
     _run(clicks.start_page_minute_counts(_clicks(spark, tables_dir), f"{base}/out",
                                          f"{base}/checkpoint", UNTIL_DONE))
@@ -81,6 +88,7 @@ def stream_page_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_log_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log records routed as a stream to their sinks, read back."""
     configure(spark)
     base = work_dir(spark, "stream_log_route")
     logs = clicks.read_files(spark, tables_dir, LOG_SCHEMA, name_glob="log_records.parquet")
@@ -90,6 +98,7 @@ def stream_log_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_theme_visit_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The theme visit mart built from the log lines as a stream, read back."""
     configure(spark)
     base = work_dir(spark, "stream_theme_mart")
     table = "stream_theme_visit_mart_" + base.rsplit("/", 1)[-1][:12]

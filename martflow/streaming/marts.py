@@ -74,6 +74,7 @@ def start_theme_visit_mart(lines: DataFrame, themes: DataFrame, mart_root: str,
 
 
 def read_stream_mart(spark: SparkSession, table: str) -> DataFrame:
+    """The continuous mart through its catalog table, in the mart's column order."""
     return spark.table(table).select(*MART_COLUMNS)
 
 
@@ -102,6 +103,7 @@ def start_touch_cleanse(lines: DataFrame, key: bytes | str, stage_root: str, che
 
 
 def read_stream_staged(spark: SparkSession, stage_root: str) -> DataFrame:
+    """The staged rows written by the continuous touch cleanse."""
     return spark.read.orc(stage_root).select(*STAGED_COLUMNS)
 
 
@@ -116,4 +118,5 @@ def start_log_route(logs: DataFrame, routes: DataFrame, out: str, checkpoint: st
 
 
 def read_routed(spark: SparkSession, out: str) -> DataFrame:
+    """The routed log records written by the log-routing stream."""
     return spark.read.parquet(out).select("ts", "logger", "level", "message", "sink")
