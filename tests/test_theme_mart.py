@@ -88,3 +88,18 @@ def test_plan_is_native_with_broadcast_and_pushdown(spark, tiny):
 def test_work_dir_is_under_the_shared_root(spark):
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert work_dir(spark, "x").startswith(root.rstrip("/"))
+
+
+def test_shuffle_join_fallback_gives_the_same_rows(spark, tiny):
+    from martflow.plans.reports import _read
+    lines, themes = _read(spark, tiny, "app_log_lines"), _read(spark, tiny, "app_themes")
+    broadcast = theme_mart.theme_visit_rows_from_lines(lines, themes, "20250701000000")
+    shuffled = theme_mart.theme_visit_rows_from_lines(lines, themes, "20250701000000",
+                                                      broadcast_max_bytes=0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert bag(rows(shuffled)) == bag(rows(broadcast))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
