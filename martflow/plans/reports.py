@@ -45,10 +45,14 @@ def mart_rows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> Data
                                        _read(spark, tables_dir, "app_themes"), as_of)
 
 
-def parsed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw line (all channels, repeats kept) as ``dt, poc`` plus positional fields."""
+def parsed_log(spark: SparkSession, tables_dir: str, width: int = LOG_WIDTH) -> DataFrame:
+    """Every raw line (all channels, repeats kept) as ``dt, poc`` plus positional fields.
+
+    Fields are positional, so parsing only the first ``width`` of them gives
+    the same values for those fields at less cost.
+    """
     configure(spark)
-    return parse_tsv_lines(_read(spark, tables_dir, "app_log_lines"), "line", LOG_WIDTH,
+    return parse_tsv_lines(_read(spark, tables_dir, "app_log_lines"), "line", width,
                            keep=["dt", "poc"])
 
 
@@ -203,7 +207,7 @@ def page_views(log: DataFrame) -> DataFrame:
 
 def page_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and distinct visitors per day folder, channel and normalised page."""
-    return page_views(parsed_log(spark, tables_dir))
+    return page_views(parsed_log(spark, tables_dir, width=29))
 
 
 PAGE_VIEW_COUNTS_SQL = f"""
@@ -232,7 +236,7 @@ def activity_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def visitor_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, approximate quantiles of lines per visitor, exact max and count."""
-    return activity_quantiles(parsed_log(spark, tables_dir))
+    return activity_quantiles(parsed_log(spark, tables_dir, width=2))
 
 
 def late_lines(log: DataFrame, keys: tuple[str, ...] = ("dt", "poc")) -> DataFrame:
@@ -250,7 +254,7 @@ def late_lines(log: DataFrame, keys: tuple[str, ...] = ("dt", "poc")) -> DataFra
 
 def app_log_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day folder and channel, lines logged on another day or with a bad time."""
-    return late_lines(parsed_log(spark, tables_dir))
+    return late_lines(parsed_log(spark, tables_dir, width=1))
 
 
 APP_LOG_LATE_LINES_SQL = f"""
@@ -269,7 +273,7 @@ def touch_log_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per touch day folder and hour folder: lines logged on another day or with a bad time."""
     configure(spark)
     lines = _read(spark, tables_dir, "touch_log_lines")
-    return late_lines(parse_tsv_lines(lines, "line", 29, keep=["dt", "hh"]), ("dt", "hh"))
+    return late_lines(parse_tsv_lines(lines, "line", 1, keep=["dt", "hh"]), ("dt", "hh"))
 
 
 TOUCH_LOG_LATE_LINES_SQL = f"""
