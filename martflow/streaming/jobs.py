@@ -114,7 +114,8 @@ def publish_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     lines = spark.read.parquet(table_path(tables_dir, "app_log_lines"))
     topic = work_dir(spark, "topic_app_page_views")
-    clicks.publish(clicks.log_messages(parse_tsv_lines(lines, "line", 64)), topic, fmt="json")
+    # Fields 0, 1, 5 and 28 are all a message needs; later fields are not parsed.
+    clicks.publish(clicks.log_messages(parse_tsv_lines(lines, "line", 29)), topic, fmt="json")
     return clicks.consume(spark, topic, fmt="json")
 
 
