@@ -152,3 +152,11 @@ def test_bad_key_length_fails_up_front():
     with pytest.raises(ValueError):
         decrypt_base64("c", "short")
     assert validate_key("k" * 24) == b"k" * 24
+
+
+def test_default_audit_stamp_is_the_query_time(spark):
+    from martflow.functions import with_audit_columns
+    before = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
+    row = with_audit_columns(one_col(spark, ["x"])).first()
+    after = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
+    assert row.ld_dttm == row.mart_upd_dttm and before <= row.ld_dttm <= after
