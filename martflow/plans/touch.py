@@ -130,7 +130,8 @@ def stage_days(spark: SparkSession, touch_root: str, days: list[_dt.date], key:
 
 def read_staged(spark: SparkSession, stage_root: str, days: list[_dt.date] | None = None) -> DataFrame:
     """Staged touch rows, all days or only the listed ones (partition pruning)."""
-    staged = spark.read.orc(stage_root).withColumn("base_dt", F.col("base_dt").cast("string"))
+    schema = ", ".join(f"{c} string" for c in STAGED_COLUMNS + ["base_dt"])
+    staged = spark.read.schema(schema).orc(stage_root)
     if days is not None:
         staged = staged.where(F.col("base_dt").isin([d.strftime("%Y%m%d") for d in days]))
     return staged
