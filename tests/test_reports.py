@@ -145,3 +145,26 @@ def test_interval_sums_add_up_to_running_totals(spark, tiny):
     per_interval = jobs.stream_field_sum(spark, tiny).groupBy("key").agg(F.sum("n_fields").alias("n"))
     totals = jobs.stream_field_sum_cumulative(spark, tiny).select("key", "n_fields")
     assert bag(rows(per_interval)) == bag(rows(totals))
+
+
+def test_sessions_match_brute_force_with_a_heavy_visitor(spark):
+    import datetime as dt
+    import random
+    rng = random.Random(7)
+    base = dt.datetime(2025, 6, 1)
+    data = []
+    for i in range(2000):
+        who = "heavy" if i % 3 == 0 else f"v{rng.randrange(40)}"
+        t = base + dt.timedelta(seconds=rng.randrange(0, 86400))
+        data.append(("20250601", who, t))
+    data.append(("20250601", None, base))
+    data.append(("20250601", "v1", None))
+    views = spark.createDataFrame(data, "base_dt string, dvc_id string, view_time timestamp")
+    expected = {}
+    for who in {d[1] for d in data if d[1] is not None}:
+        times = sorted(d[2] for d in data if d[1] == who and d[2] is not None)
+        sessions = sum(1 for i, t in enumerate(times)
+                       if i == 0 or (t - times[i - 1]).total_seconds() > 30 * 60)
+        expected[("20250601", who)] = (len(times), sessions)
+    got = {(r.base_dt, r.dvc_id): (r.n_views, r.n_sessions) for r in reports.visitor_sessions(views).collect()}
+    assert got == expected
