@@ -174,6 +174,7 @@ def publish_days(spark: SparkSession, log_root: str, themes: DataFrame, days: li
     The partitions are registered after the write, so a failed write leaves
     no empty partition behind.
     """
+    days = sorted(set(days))
     if not days:
         return []
     raw = read_log_days(spark, log_root, days, poc).withColumnRenamed("dt", "base_dt")

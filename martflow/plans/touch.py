@@ -122,6 +122,7 @@ def stage_days(spark: SparkSession, touch_root: str, days: list[_dt.date], key:
     start from it instead of the raw parse.
     """
     validate_key(key)
+    days = sorted(set(days))
     rows = cleanse(read_touch_days(spark, touch_root, days), key, mode)
     (rebalanced(rows, "base_dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("base_dt").orc(stage_root))

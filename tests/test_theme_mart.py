@@ -63,7 +63,7 @@ def test_day_isolation_and_reruns(spark, themes, tmp_path):
     theme_mart.publish_day(spark, log_root, themes, "2025", "06", "02", mart_root, table, "20250701000000")
     day2 = sorted((f, os.path.getmtime(os.path.join(mart_root, "base_dt=20250602", f)))
                   for f in os.listdir(os.path.join(mart_root, "base_dt=20250602")))
-    theme_mart.publish_days(spark, log_root, themes, [d1], mart_root, table, "20250701000000")
+    theme_mart.publish_days(spark, log_root, themes, [d1, d1], mart_root, table, "20250701000000")
     assert spark.table(table).count() == 6
     counts = dict(rows(spark.table(table).groupBy("base_dt").count()))
     assert counts == {"20250601": 4, "20250602": 2}
