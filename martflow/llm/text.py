@@ -86,3 +86,28 @@ def majority_bits(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     votes = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
     sizes = np.diff(np.append(first, len(values)))
     return np.packbits(votes * 2 > sizes[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
+
+
+def lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every line (empty ones too), and the number of its text; empty texts have one line."""
+    breaks = np.flatnonzero(data == 0x0A)
+    starts = np.sort(np.concatenate((bounds[:-1], breaks + 1)), kind="stable")
+    ends = np.sort(np.concatenate((bounds[1:], breaks)), kind="stable")
+    per_text = np.diff(np.searchsorted(breaks, bounds)) + 1
+    return starts, ends, np.repeat(np.arange(len(bounds) - 1), per_text)
+
+
+def class_counts(data: np.ndarray, classes: list[np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many bytes of each class (a mask over all 256 values) every span holds; one column per class."""
+    out = np.empty((len(starts), len(classes)))
+    total = np.zeros(len(data) + 1, np.int64)
+    for k, members in enumerate(classes):
+        np.cumsum(members[data], out=total[1:])
+        out[:, k] = total[ends] - total[starts]
+    return out
+
+
+def byte_class(members: str) -> np.ndarray:
+    mask = np.zeros(256, bool)
+    mask[[ord(c) for c in members]] = True
+    return mask
