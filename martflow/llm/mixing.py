@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martflow.llm.joins import small_side
 from martflow.session import shared_root, table_path, work_dir
 
 # Source weights, given to the sources in code point order (null last) and repeated.
@@ -107,10 +108,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copie
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
     """The rows of `docs` that the mix takes, with the number of `copies` of each."""
-    taken = mix_sources(docs, weights, max_copies).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = taken.withColumnRenamed("doc_id", "taken_id")
+    path = work_dir(docs.sparkSession, "taken_documents")
+    (mix_sources(docs, weights, max_copies).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id"))
+     .agg(F.max("copies").alias("copies")).write.parquet(path))
+    taken = docs.sparkSession.read.parquet(path)
     docs = docs.drop("copies")
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"])).drop("taken_id")
+    return docs.join(small_side(taken), docs["doc_id"].eqNullSafe(taken["taken_id"])).drop("taken_id")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martflow.llm import text as tx
 from martflow.llm.graph import components
+from martflow.llm.joins import small_side
 from martflow.session import table_path, work_dir
 
 SHINGLE_WORDS = 3
@@ -153,8 +154,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     Rows that repeat a doc_id are one document and stay or go together.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    path = work_dir(docs.sparkSession, "kept_documents")
+    groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct().write.parquet(path)
+    kept = docs.sparkSession.read.parquet(path)
+    return docs.join(small_side(kept), docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
