@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,8 @@ MAX_BITS = 3
 PIVOTS = np.random.default_rng(11).integers(0, 2**64, 12, dtype=np.uint64)
 # A group of fingerprints that share a block key is compared in parts of at most this many.
 PART = 4096
+# Groups of up to this many are compared pair by pair, many groups at a time.
+FEW = 16
 
 
 def simhash(texts: list[bytes], shingle_words: int) -> np.ndarray:
@@ -104,31 +105,60 @@ def signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
+def link_groups(fps: np.ndarray, sizes: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links within many groups that stand one after the other, as `link_group` gives them for one.
+
+    All groups of few fingerprints are compared at once, by the same pivot test.
+    """
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    few = np.repeat(sizes <= FEW, sizes)
+    small, owner = fps[few], group[few]
+    table = np.bitwise_count(small[:, None] ^ PIVOTS).astype(np.int8)
+    found = []
+    for gap in range(1, min(FEW, len(small))):
+        at = np.flatnonzero(owner[gap:] == owner[:-gap])
+        if not len(at):
+            break
+        at = at[np.abs(table[at] - table[at + gap]).max(axis=1) <= max_bits]
+        at = at[np.bitwise_count(small[at] ^ small[at + gap]) <= max_bits]
+        found.append((small[at], small[at + gap]))
+    ends = np.cumsum(sizes)
+    found += [link_group(fps[ends[k] - sizes[k] : ends[k]], max_bits) for k in np.flatnonzero(sizes > FEW)]
+    return tuple(np.concatenate(side) for side in zip(*found)) if found else (fps[:0], fps[:0])
+
+
 def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that connect all fingerprints of column `fp` within `max_bits` of each other.
 
-    Groups that share a block key are split into parts of bounded size and every two parts are compared
-    with each other, so no task holds more than two parts, however many fingerprints share a key.
+    `distinct` holds every fingerprint once. Groups that share a block key are split into parts of bounded
+    size and every two parts are compared with each other, so no task holds more than two parts, however
+    many fingerprints share a key.
     """
+    spark = distinct.sparkSession
     masks = [F.struct(F.lit(i).alias("t"), F.col("fp").bitwiseAND(F.lit(signed(m))).alias("key"))
              for i, m in enumerate(block_masks(max_bits))]
     keyed = distinct.select("fp", F.inline(F.array(*masks)))
-    shared = keyed.groupBy("t", "key").agg(F.count("*").alias("n")).where("n > 1")
+    path = work_dir(spark, "shared_blocks")
+    (keyed.groupBy("t", "key").agg(F.count("*").alias("n"), F.min("fp").alias("low"), F.max("fp").alias("high"))
+     .where("n > 1").write.parquet(path))
+    shared = spark.read.parquet(path)
+    crowded = shared.where("n > 2").select("t", "key", "n")
     parts = F.ceil(F.col("n") / PART).cast("int")
-    dealt = (keyed.join(shared, ["t", "key"])
+    dealt = (keyed.join(small_side(crowded), ["t", "key"])
              .withColumn("part", F.pmod(F.xxhash64("fp"), parts).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
              .groupBy("t", "key", F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"))
              .agg(F.collect_list("fp").alias("fps")))
+    groups = shared.where("n = 2").select(F.array("low", "high").alias("fps")).union(dealt.select("fps"))
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [link_group(np.asarray(fps, np.int64).view(np.uint64), max_bits) for fps in frame["fps"]]
-            if found:
-                a, b = (np.concatenate(side).view(np.int64) for side in zip(*found))
-                yield pd.DataFrame({"a": a, "b": b})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(0)
+            sizes = np.diff(column.offsets.to_numpy())
+            a, b = link_groups(column.flatten().to_numpy().view(np.uint64), sizes, max_bits)
+            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
-    return dealt.select("fps").mapInPandas(run, "a long, b long").distinct()
+    return groups.mapInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
