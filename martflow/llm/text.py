@@ -82,9 +82,14 @@ def majority_bits(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """For each run of values that begins at `first`: the bits set in more than half of the run."""
     if not len(first):
         return np.zeros(0, np.uint64)
-    bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    votes = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
     sizes = np.diff(np.append(first, len(values)))
+    # Eight one-byte counters fit in a 64-bit sum, so runs are summed in pieces of at most 255 values.
+    pieces = -(-sizes // 255)
+    opening = np.cumsum(pieces) - pieces
+    starts = np.repeat(first, pieces) + 255 * (np.arange(pieces.sum()) - np.repeat(opening, pieces))
+    lanes = np.uint64(0x0101010101010101)
+    counts = np.stack([np.add.reduceat((values >> np.uint64(k)) & lanes, starts).view(np.uint8).reshape(-1, 8) for k in range(8)], axis=2)
+    votes = np.add.reduceat(counts.reshape(-1, 64), opening, axis=0, dtype=np.int64)
     return np.packbits(votes * 2 > sizes[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
 
 
