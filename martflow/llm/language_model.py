@@ -22,7 +22,7 @@ from martflow.session import table_path, work_dir
 
 START, END = np.uint64(1), np.uint64(2)
 # Tokens counted together before anything is sent on; more of them repeat more pairs.
-FLUSH = 2_000_000
+FLUSH = 1_000_000
 # The pairs of one frequent word are dealt over this many shards.
 SPREAD = 8
 
@@ -172,7 +172,7 @@ def train(docs: DataFrame) -> BigramModel:
     if "://" in folder:
         raise ValueError(f"the language model needs a shared folder that all workers have mounted, not {root}")
     os.makedirs(folder)
-    shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shards = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = docs.select("text").mapInArrow(_count_pairs(shards), "shard int, before binary, token binary, n binary")
     (pairs.groupBy("shard").applyInArrow(_write_pairs(folder, shards), "part int, word binary, facts binary, kinds array<long>")
      .write.parquet(f"{root}/facts"))
@@ -216,7 +216,7 @@ def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tx.slices(batches, size=4 << 20):
+        for batch in tx.slices(batches, size=2 << 20):
             tokens, before, begins = _tokens(batch)
             distinct, at = np.unique(np.concatenate((tokens, [START])), return_inverse=True)
             facts = _look_up(model.folder, "words", "facts", (distinct % np.uint64(model.shards)).astype(np.int32), distinct, 5)
