@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martflow.llm.joins import small_side
 from martflow.session import table_path, work_dir
 
 RADIUS = 3
@@ -86,7 +87,7 @@ def with_next(rows: DataFrame, id_column: str, columns: list[str]) -> DataFrame:
     order = Window.orderBy("bucket")
     heads = heads.select("head_id", F.coalesce(F.lag("bucket").over(order), F.max("bucket").over(Window.partitionBy())).alias("before"))
     values = F.struct(*columns)
-    starts = (rows.join(heads, F.col(id_column).eqNullSafe(F.col("head_id"))).groupBy("before").agg(F.min(values).alias("following")))
+    starts = (rows.join(small_side(heads), F.col(id_column).eqNullSafe(F.col("head_id"))).groupBy("before").agg(F.min(values).alias("following")))
     within = Window.partitionBy("bucket").orderBy(id_column, *columns)
     following = F.coalesce(F.lead(values).over(within), F.col("following"))
     joined = rows.join(starts, rows["bucket"] == starts["before"], "left").withColumn("following", following)
