@@ -76,7 +76,9 @@ def _marked_words(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> list
 
 
 def _tail(words: list[bytes], size: int) -> bytes:
-    return b" ".join(words)[-size:].partition(b" ")[2] + b" " if words else b""
+    """The last whole words that fit into `size` bytes, each with a space behind it."""
+    joined = b" " + b" ".join(words) + b" "
+    return joined[-size - 1 :].partition(b" ")[2] if words else b""
 
 
 def train(sample: pd.DataFrame) -> ToxicityModel | None:
