@@ -4,13 +4,13 @@ The format is our own: Base64 text of AES ciphertext (GCM by default, as
 produced by Spark's ``aes_encrypt``), a caller-supplied 16-, 24- or 32-byte
 key, and NULL for anything that does not decrypt. The key is checked before
 any plan is built, because ``try_aes_decrypt`` would silently turn a bad key
-into NULL for every row. Keys are plan literals: do not print query plans of
-these columns to shared logs.
+into NULL for every row. Decryption reads the key from a one-row table, so it
+shows neither in query plans nor in event logs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.text import ColumnOrName, _col, strip_control_chars
@@ -34,6 +34,11 @@ def _mode(mode: str) -> str:
     return mode
 
 
+def _key_column(raw: bytes) -> Column:
+    """The key as a scalar subquery: plans name the subquery, not its value."""
+    return SparkSession.active().createDataFrame([(bytearray(raw),)], "k binary").scalar()
+
+
 def decrypt_base64(c: ColumnOrName, key: bytes | str, mode: str = "GCM") -> Column:
     """Plain text of Base64 ciphertext; LF, CR and TAB are removed first.
 
@@ -42,7 +47,7 @@ def decrypt_base64(c: ColumnOrName, key: bytes | str, mode: str = "GCM") -> Colu
     """
     raw = validate_key(key)
     cipher = F.try_to_binary(strip_control_chars(_col(c)), F.lit("base64"))
-    plain = F.try_aes_decrypt(cipher, F.lit(raw), F.lit(_mode(mode)))
+    plain = F.try_aes_decrypt(cipher, _key_column(raw), F.lit(_mode(mode)))
     return plain.cast("string")
 
 

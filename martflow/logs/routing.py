@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators.relational import broadcast_if_small
 from martflow.session import configure, table_path, work_dir
+from martflow.sources.sinks import rebalanced
 
 # Log levels from least to most severe.
 LEVELS = ["TRACE", "DEBUG", "INFO", "WARN", "ERROR", "FATAL"]
@@ -96,7 +97,7 @@ def append_archive(routed: DataFrame, path: str) -> None:
     Lines are stored as JSON-lines text, so a multi-line message stays one
     record when read back. Existing days are appended to, never replaced.
     """
-    archive_lines(routed).write.mode("append").partitionBy("day").json(path)
+    rebalanced(archive_lines(routed), "day").write.mode("append").partitionBy("day").json(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

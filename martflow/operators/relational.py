@@ -69,19 +69,22 @@ def group_concat(df: DataFrame, key: str, label, name: str = "labels",
                  partitions: int | None = None) -> DataFrame:
     """Concatenate per key its labels sorted by code point, with no separator.
 
-    Skew-safe: rows are range-partitioned by ``(key, label)``, each partition
-    joins its sorted run per key, and the final step joins the bounded number
-    of partial strings per key in partition order. No task holds more than one
-    partition's labels, however large a group is.
+    Equal labels are counted before the shuffle. The distinct ones are
+    range-partitioned by ``(key, label)``, each partition joins its sorted run
+    per key, and the final step joins these partial strings in partition order.
+    The result is one row per key, so one task writes each key's whole text.
     """
-    labeled = df.select(F.col(key).alias("__key"), label.alias("__label"))
+    labeled = (df.select(F.col(key).alias("__key"), label.alias("__label"))
+               .groupBy("__key", "__label").agg(F.count(F.lit(1)).cast("int").alias("__n")))
     spark = labeled.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism,
                           int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = (labeled.repartitionByRange(n, "__key", "__label")
               .withColumn("__part", F.spark_partition_id()))
     partial = ranged.groupBy("__key", "__part").agg(
-        F.array_join(F.array_sort(F.collect_list("__label")), "").alias("__chunk"))
+        F.array_sort(F.collect_list(F.struct("__label", "__n"))).alias("__run"))
+    partial = partial.withColumn("__chunk", F.array_join(F.transform(
+        "__run", lambda x: F.call_function("repeat", x["__label"], x["__n"])), ""))
     chunks = F.array_sort(F.collect_list(F.struct("__part", "__chunk")))
     return partial.groupBy(F.col("__key").alias(key)).agg(
         F.array_join(F.transform(chunks, lambda x: x["__chunk"]), "").alias(name))

@@ -74,7 +74,8 @@ def extract_columns_csv(spark: SparkSession, request: str, target: str, as_of=No
 def read_csv_back(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Headerless CSV read back with the given names, all as strings."""
     schema = StructType([StructField(n, StringType()) for n in names])
-    return spark.read.schema(schema).option("header", "false").csv(path)
+    return (spark.read.schema(schema).option("header", "false").option("multiLine", "true")
+            .option("escape", '"').option("lineSep", "\n").csv(path))
 
 
 def extract_partition_orc(spark: SparkSession, request: str, root: str, target: str,

@@ -84,14 +84,15 @@ FROM m GROUP BY base_dt, seq, title
 """
 
 
-def approx_theme_visitors(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct visitors per day and theme.
+def approx_theme_visitors(rows: DataFrame, log2_registers: int = 13) -> DataFrame:
+    """HyperLogLog estimate of distinct visitors per day and theme; exact for small groups.
 
     Sketches merge map-side, so the shuffle carries one fixed-size sketch per
-    task and group whatever the skew. ``rsd`` is the relative standard error.
+    task and group whatever the skew. 13 gives a relative standard error of about 1%.
     """
     return rows.groupBy("base_dt", "seq").agg(
-        F.approx_count_distinct("dvc_id", rsd).cast("double").alias("approx_visitors"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("dvc_id", log2_registers)), F.lit(0))
+        .cast("double").alias("approx_visitors"))
 
 
 def theme_unique_visitors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ on its own, so days can be rerun, skipped or resumed in any order.
 from __future__ import annotations
 
 import datetime as _dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from martflow.functions.text import leading_token, normalize_text, with_audit_co
 from martflow.operators.cleanse import null_sentinel_replace
 from martflow.operators.relational import DEFAULT_BROADCAST_BYTES, join_dimension
 from martflow.sources.files import day_path, parse_day, parse_tsv_lines, tsv_options, tsv_schema
-from martflow.sources.sinks import ensure_partitioned_table, rebalanced, register_partitions, write_orc
+from martflow.sources.sinks import ensure_partitioned_table, register_partitions, replace_days
 
 # Integrated log: at least 64 tab-separated fields; the ones the mart reads.
 LOG_WIDTH = 64
@@ -182,37 +181,18 @@ def publish_days(spark: SparkSession, log_root: str, themes: DataFrame, days: li
     return write_mart_days(spark, rows, days, mart_root, table)
 
 
-def registered_days(spark: SparkSession, table: str, partition_col: str = "base_dt") -> set[str]:
-    """Days already registered as partitions of ``table`` (catalog metadata only)."""
-    prefix = f"{partition_col}="
-    return {r[0][len(prefix):] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()
-            if r[0].startswith(prefix)}
-
-
 def write_mart_days(spark: SparkSession, rows: DataFrame, days: list[_dt.date], mart_root: str,
                     table: str) -> list[str]:
     """Write mart rows (with ``base_dt``) as one ORC directory per requested day.
 
-    The rows are written in one job with dynamic partition overwrite, which
-    replaces only the directories of days that have rows. Requested days that
-    were published before are first replaced by empty directories (small
-    parallel jobs that read nothing), so a day that now yields no rows loses
-    its old rows too; no other day is touched. Finally every requested day is
-    registered as a partition of ``table`` (the catalog creates the directory
-    of a day without rows). If the write fails after that emptying, those
-    days stay empty until the job is rerun.
+    See :func:`martflow.sources.sinks.replace_days`. Finally every requested
+    day is registered as a partition of ``table`` (the catalog creates the
+    directory of a day without rows).
     """
     ensure_partitioned_table(spark, table, MART_SCHEMA, mart_root)
     root = mart_root.rstrip("/")
     locations = {d.strftime("%Y%m%d"): f"{root}/base_dt={d:%Y%m%d}" for d in days}
-    published = registered_days(spark, table)
-    stale = [loc for d, loc in locations.items() if d in published]
-    if stale:
-        empty = spark.createDataFrame([], MART_SCHEMA).drop("base_dt")
-        with ThreadPoolExecutor(max_workers=min(8, len(stale))) as pool:
-            list(pool.map(lambda loc: write_orc(empty, loc), stale))
-    (rebalanced(rows.select(*MART_COLUMNS), "base_dt").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("base_dt").orc(mart_root))
+    replace_days(rows.select(*MART_COLUMNS), root, list(locations))
     register_partitions(spark, table, locations)
     return list(locations.values())
 

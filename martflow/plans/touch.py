@@ -14,6 +14,7 @@ integrated-log mart does and publishes one ORC directory per day.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from martflow.plans.theme_mart import (
 )
 from martflow.session import configure, table_path
 from martflow.sources.files import day_path, parse_tsv_lines, tsv_options, tsv_schema
-from martflow.sources.sinks import rebalanced
+from martflow.sources.sinks import replace_days
 
 TOUCH_WIDTH = 29
 TOUCH_FIELDS = {"_c3": "dvc_id", "_c6": "session_id", "_c26": "page_id", "_c27": "actn_id",
@@ -57,10 +58,12 @@ def touch_fields_from_lines(lines: DataFrame, keep: list[str] | None = None) ->
     return touch_fields(parse_tsv_lines(lines, "line", TOUCH_WIDTH, keep=keep), keep)
 
 
-def _day_of_path(path: Column) -> Column:
-    """``yyyyMMdd`` from a file path under ``.../yyyy/MM/dd/...``."""
-    return F.regexp_replace(F.regexp_extract(path, r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+/[^/]+$", 1),
-                            "/", "")
+def _day_of_path(path: Column, root: str) -> Column:
+    """``yyyyMMdd`` of a file at any depth below ``<root>/yyyy/MM/dd``; a file without a day fails the job."""
+    folder = re.escape(root.rstrip("/").rpartition("/")[2])
+    day = F.regexp_extract(path, rf"/{folder}/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/", 1)
+    return F.when(day == "", F.raise_error(F.concat(F.lit("touch file without a day folder: "), path))
+                  ).otherwise(F.regexp_replace(day, "/", ""))
 
 
 def read_touch_days(spark: SparkSession, touch_root: str, days: list[_dt.date]) -> DataFrame:
@@ -73,7 +76,7 @@ def read_touch_days(spark: SparkSession, touch_root: str, days: list[_dt.date])
     paths = [day_path(touch_root, "yyyy/MM/dd", d) for d in days]
     raw = (spark.read.schema(tsv_schema(TOUCH_WIDTH)).options(**tsv_options())
            .option("recursiveFileLookup", "true").csv(paths))
-    return touch_fields(raw.withColumn("base_dt", _day_of_path(F.col("_metadata.file_path"))),
+    return touch_fields(raw.withColumn("base_dt", _day_of_path(F.col("_metadata.file_path"), touch_root)),
                         ["base_dt"])
 
 
@@ -124,8 +127,7 @@ def stage_days(spark: SparkSession, touch_root: str, days: list[_dt.date], key:
     validate_key(key)
     days = sorted(set(days))
     rows = cleanse(read_touch_days(spark, touch_root, days), key, mode)
-    (rebalanced(rows, "base_dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("base_dt").orc(stage_root))
+    replace_days(rows, stage_root, [d.strftime("%Y%m%d") for d in days])
     return read_staged(spark, stage_root, days)
 
 

@@ -30,17 +30,45 @@ def write_orc(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").orc(path)
 
 
+def _files(spark: SparkSession, folder: str) -> set[str]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return {str(f.getPath()) for f in store.listStatus(path)} if store.exists(path) else set()
+
+
+def replace_days(rows: DataFrame, root: str, days: list[str], day_col: str = "base_dt") -> None:
+    """Write ``rows`` as ORC, one directory per day, replacing exactly the given days.
+
+    The new rows are written first, which replaces the days that have any; if that
+    fails, the old rows are still there. Then the given days whose files have not
+    changed, and so got no rows, are emptied, whoever wrote those files. Other days
+    are not touched.
+    """
+    spark = rows.sparkSession
+    folders = [f"{root.rstrip('/')}/{day_col}={day}" for day in days]
+    before = {folder: _files(spark, folder) for folder in folders}
+    (rebalanced(rows, day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(day_col).orc(root))
+    empty = spark.createDataFrame([], rows.drop(day_col).schema)
+    for folder, files in before.items():
+        if files and _files(spark, folder) == files:
+            write_orc(empty, folder)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the directory with headerless CSV.
 
     Text values lose surrounding spaces (other white space such as tabs is
     kept) and NULL is written as empty, so empty text reads back as NULL.
+    Quotes are doubled. Values may hold line breaks: read such files with
+    ``multiLine``. They cannot be split, so no file gets more than a million rows.
     """
     trimmed = df.select(*[F.trim(F.col(f"`{f.name}`")).alias(f.name)
                           if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
                           for f in df.schema.fields])
     (trimmed.write.mode("overwrite").option("header", "false")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("escape", '"').option("lineSep", "\n").option("maxRecordsPerFile", "1000000")
      .csv(path))
 
 

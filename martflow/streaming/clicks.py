@@ -29,13 +29,20 @@ from martflow.functions.text import concat_fields, field_count, java_split
 CLICK_SCHEMA = "topic string, partition int, offset bigint, ts timestamp, key string, value string"
 BATCH_INTERVAL = "3 seconds"
 KEY_TIME_FORMAT = "yyyyMMddHHmmss"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_kafka(spark: SparkSession, brokers: str, topics: str,
-               starting_offsets: str = "latest") -> DataFrame:
-    """Subscribe to topics; ``key`` and ``value`` decoded as strings."""
-    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
-           .option("subscribe", topics).option("startingOffsets", starting_offsets).load())
+               starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe to topics; ``key`` and ``value`` decoded as strings.
+
+    ``max_offsets_per_trigger`` bounds a batch, also the first one after an outage.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
+              .option("subscribe", topics).option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    raw = reader.load()
     return raw.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
                       F.col("key").cast("string"), F.col("value").cast("string"))
 
@@ -150,14 +157,14 @@ def start_tail(stream: DataFrame, out: str, checkpoint: str, n: int = 10,
 
 # ------------------------------------------------------------ de-duplication
 
-def dedup_messages(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Each (topic, partition, offset) once; seen offsets are state that the watermark expires.
+def dedup_messages(stream: DataFrame) -> DataFrame:
+    """Each (topic, partition, offset) once, however late or out of order it comes.
 
-    Redelivered copies carry the same ``ts`` as the original, so a copy is
-    recognised while the watermark (``ts`` minus ``delay``) has not passed it.
+    Seen offsets are kept for the life of the stream, on disk in the RocksDB
+    state store; no watermark drops a message that arrives behind newer ones.
     """
-    return stream.withWatermark("ts", delay).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"])
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    return stream.dropDuplicates(["topic", "partition", "offset"])
 
 
 def key_time(key: Column) -> Column:
@@ -175,11 +182,11 @@ def minute_page_counts(batch: DataFrame) -> DataFrame:
 
 
 def start_page_minute_counts(stream: DataFrame, out: str, checkpoint: str,
-                             trigger: dict | None = None, delay: str = "10 minutes") -> StreamingQuery:
+                             trigger: dict | None = None) -> StreamingQuery:
     """De-duplicated per-minute page counts; late messages count in their own minute."""
     def write(batch: DataFrame, batch_id: int) -> None:
         minute_page_counts(batch).write.mode("overwrite").parquet(batch_folder(out, batch_id))
-    return start_batch_writer(dedup_messages(stream, delay), write, checkpoint, trigger)
+    return start_batch_writer(dedup_messages(stream), write, checkpoint, trigger)
 
 
 def read_page_minute_counts(spark: SparkSession, out: str) -> DataFrame:
