@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import Tokenizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.text import java_split
@@ -137,6 +137,15 @@ def sparse_parts(df: DataFrame, col: str = "features", size: int | None = None)
             .withColumn("values", F.transform("indices", lambda i: F.get(F.col("dense"), i))))
 
 
+def dense_entries(size: int, indices: str = "indices", values: str = "values") -> Column:
+    """Ascending ``indices`` and their ``values`` as an array of ``size`` doubles, 0.0 elsewhere."""
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+    following = F.slice(F.concat(F.col(indices), F.array(F.lit(size))), F.lit(2), F.size(indices))
+    runs = F.transform(F.arrays_zip(F.col(indices).alias("at"), F.col(values).alias("value"), following.alias("next")),
+                       lambda e: F.concat(F.array(e["value"]), zeros(e["next"] - e["at"] - 1)))
+    return F.concat(zeros(F.coalesce(F.get(indices, F.lit(0)), F.lit(size))), F.flatten(runs))
+
+
 def dense_to_vector(df: DataFrame, col: str = "dense", out: str = "vector") -> DataFrame:
     """A dense array column back to an MLlib vector."""
     return df.withColumn(out, array_to_vector(col))

@@ -78,15 +78,21 @@ def read_csv_back(spark: SparkSession, path: str, names: list[str]) -> DataFrame
             .option("escape", '"').option("lineSep", "\n").csv(path))
 
 
-def extract_partition_orc(spark: SparkSession, request: str, root: str, target: str,
-                          channel: str = "01", as_of=None) -> list[str]:
+def extract_partition_orc(spark: SparkSession, request: str, target: str, channel: str = "01",
+                          as_of=None) -> list[str]:
     """Export requested columns of one ``yyyy/MM/dd/poc_fg_cd=<channel>`` partition as ORC.
 
-    Only that partition's directory is read. Replaces ``target``; returns the
-    output column names in order.
+    The partition lies under ``request.path``, and only its directory is read.
+    ``base_dt`` and ``poc_fg_cd``, which the directory's name holds, can be
+    requested like any other column. Replaces ``target``; returns the output
+    column names in order.
     """
     req = parse_request(request)
-    source = spark.read.orc(day_path(root, "ymd/channel", req.date, channel=channel))
+    source = spark.read.orc(day_path(req.path, "ymd/channel", req.date, channel=channel))
+    stored = {name.lower() for name in source.columns}
+    for name, value in {"base_dt": f"{req.date:%Y%m%d}", "poc_fg_cd": channel}.items():
+        if name not in stored:
+            source = source.withColumn(name, F.lit(value))
     out = with_requested_columns(source, req.columns, as_of)
     write_orc(out, target)
     return out.columns

@@ -8,6 +8,7 @@ from martflow.sources.files import (
     parse_tsv_lines,
     tsv_options,
     read_libsvm,
+    read_libsvm_entries,
     read_text_lines,
     read_tsv,
     tsv_schema,
@@ -31,6 +32,7 @@ __all__ = [
     "parse_tsv_lines",
     "tsv_options",
     "read_libsvm",
+    "read_libsvm_entries",
     "read_text_lines",
     "read_tsv",
     "register_partition",

@@ -104,3 +104,22 @@ def read_libsvm(spark: SparkSession, paths: str | list[str], num_features: int)
     """
     return (spark.read.format("libsvm").option("numFeatures", str(num_features))
             .load(paths))
+
+
+def read_libsvm_entries(spark: SparkSession, paths: str | list[str], num_features: int) -> DataFrame:
+    """LIBSVM text as ``label double, indices array<int>, values array<double>``, as written.
+
+    Explicit zeros stay. Indices count from 0; they must ascend and stay below
+    ``num_features``, or the job fails. Blank lines and ``#`` comments are skipped.
+    """
+    pieces = F.filter(F.split("value", r"\s+"), lambda x: x != "")
+    entries = (spark.read.text(paths).select(pieces.alias("p"))
+               .where((F.size("p") > 0) & ~F.get("p", F.lit(0)).startswith("#"))
+               .select(F.get("p", F.lit(0)).cast("double").alias("label"),
+                       F.transform(F.slice("p", 2, F.size("p")), lambda x: F.split(x, ":")).alias("e"))
+               .select("label", F.transform("e", lambda x: x[0].cast("int") - 1).alias("indices"),
+                       F.transform("e", lambda x: x[1].cast("double")).alias("values")))
+    ordered = F.col("indices") == F.array_sort(F.array_distinct("indices"))
+    inside = F.forall("indices", lambda i: (i >= 0) & (i < num_features))
+    return entries.withColumn("indices", F.when(ordered & inside, F.col("indices")).otherwise(
+        F.raise_error(F.lit("LIBSVM indices must ascend within the number of features")).cast("array<int>")))

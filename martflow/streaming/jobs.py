@@ -9,6 +9,8 @@ In production the same ``start_*`` functions run on a Kafka source with a
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.logs.routing import LOG_ROUTE_SQL, routes_table
@@ -88,13 +90,14 @@ def stream_page_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_log_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log records routed as a stream to their sinks, read back."""
+    """Log records routed as a stream to one folder per sink, read back."""
     configure(spark)
     base = work_dir(spark, "stream_log_route")
     logs = clicks.read_files(spark, tables_dir, LOG_SCHEMA, name_glob="log_records.parquet")
-    _run(marts.start_log_route(logs, routes_table(spark), f"{base}/out", f"{base}/checkpoint",
-                               UNTIL_DONE))
-    return marts.read_routed(spark, f"{base}/out")
+    folders = {sink: f"{base}/{sink}" for sink in ("console", "file", "kafka")}
+    targets = {sink: marts.to_folder(folder) for sink, folder in folders.items()}
+    _run(marts.start_log_route(logs, routes_table(spark), targets, f"{base}/checkpoint", UNTIL_DONE))
+    return reduce(DataFrame.unionByName, [marts.read_routed(spark, f) for f in folders.values()])
 
 
 def stream_theme_visit_mart(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from martflow.plans import extracts
 from martflow.session import work_dir
@@ -62,9 +63,14 @@ def test_partition_extract_reads_only_its_folder(spark, tmp_path):
         spark.createDataFrame([(f"m_{who}", f"d_{who}", "Y")], "MBR_ID string, dvc_id string, new_vst_yn string") \
             .write.orc(f"{root}/{day}/poc_fg_cd={ch}")
     target = str(tmp_path / "out")
-    names = extracts.extract_partition_orc(spark, request(root, ["dvc_id", "mbr_id"]), root, target, "01", AS_OF)
+    names = extracts.extract_partition_orc(spark, request(root, ["dvc_id", "mbr_id"]), target, "01", AS_OF)
     assert names == ["dvc_id", "MBR_ID", "ld_dttm", "mart_upd_dttm"]
     assert rows(spark.read.orc(target)) == [("d_a", "m_a", AS_OF, AS_OF)]
+    names = extracts.extract_partition_orc(spark, request(root, ["POC_FG_CD", "base_dt"]), target, "02", AS_OF)
+    assert names[:2] == ["poc_fg_cd", "base_dt"]
+    assert rows(spark.read.orc(target)) == [("02", "20250615", AS_OF, AS_OF)]
+    with pytest.raises(AnalysisException):
+        extracts.extract_partition_orc(spark, request(f"{root}/nowhere", ["dvc_id"]), target, "01", AS_OF)
 
 
 def test_literal_columns(spark):

@@ -6,6 +6,7 @@ import math
 import os
 from collections import Counter
 
+import pytest
 from pyspark.ml.functions import vector_to_array
 
 from martflow.ml import models
@@ -114,3 +115,15 @@ def test_libsvm_model_laws(spark, data_root, tmp_path):
     labels = Counter(r.label for r in rs)
     assert acc >= max(labels.values()) / len(rs)
     assert all(r.prediction == (1.0 if r.probability > 0.5 else 0.0) for r in rs)
+
+
+def test_libsvm_entries_keep_explicit_zeros(spark, tmp_path):
+    from martflow.sources.files import read_libsvm_entries
+    (tmp_path / "a.txt").write_text("1 1:2.5 5:0 \n# note\n\n0\n-1 6:1e1\n")
+    entries = read_libsvm_entries(spark, str(tmp_path / "a.txt"), 6)
+    got = entries.withColumn("dense", models.dense_entries(6)).collect()
+    assert [(r.label, r["indices"], r["values"], r.dense) for r in got] == [
+        (1.0, [0, 4], [2.5, 0.0], [2.5, 0, 0, 0, 0, 0]), (0.0, [], [], [0] * 6), (-1.0, [5], [10.0], [0, 0, 0, 0, 0, 10.0])]
+    (tmp_path / "b.txt").write_text("1 3:1 2:1\n")
+    with pytest.raises(Exception, match="must ascend"):
+        read_libsvm_entries(spark, str(tmp_path / "b.txt"), 6).collect()

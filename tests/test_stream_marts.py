@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+
 from martflow.logs.routing import routes_table
 from martflow.session import work_dir
 from martflow.streaming import clicks, marts
@@ -66,7 +68,50 @@ def test_log_route_stream_writes_each_sink_once(spark):
                            (None, "console", "DEBUG", "t", "c")], schema).write.parquet(src)
     logs = clicks.read_files(spark, src, schema)
     for _ in range(2):
-        marts.start_log_route(logs, routes_table(spark), f"{base}/out", f"{base}/ckpt",
-                              UNTIL_DONE).awaitTermination()
-    got = rows(marts.read_routed(spark, f"{base}/out").select("message", "sink"))
-    assert bag(got) == bag([("a", "file"), ("b", "kafka")])
+        targets = {sink: marts.to_folder(f"{base}/{sink}") for sink in ("console", "file", "kafka")}
+        marts.start_log_route(logs, routes_table(spark), targets, f"{base}/ckpt", UNTIL_DONE).awaitTermination()
+    got = {sink: [r.message for r in marts.read_routed(spark, f"{base}/{sink}").collect()] for sink in targets}
+    assert got == {"console": [], "file": ["a"], "kafka": ["b"]}
+    with pytest.raises(ValueError, match="console"):
+        marts.start_log_route(logs, routes_table(spark), {"file": targets["file"], "kafka": targets["kafka"]}, f"{base}/other")
+
+
+def test_compaction_can_stop_anywhere_and_takes_late_rows(spark, monkeypatch):
+    base = work_dir(spark, "test_compaction")
+    src, mart, ckpt = f"{base}/src", f"{base}/mart", f"{base}/ckpt"
+    table = f"compacted_{uuid.uuid4().hex[:8]}"
+    themes = spark.createDataFrame(THEMES, "seq int, title string, dbsts string")
+    schema = "poc string, dt string, line string"
+    want = []
+
+    def arrive(*visits):
+        spark.createDataFrame([("01", d, log_line(v, d)) for v, d in visits], schema).coalesce(1).write.mode("append").parquet(src)
+        marts.start_theme_visit_mart(clicks.read_files(spark, src, schema), themes, mart, table, ckpt, "20250701000000",
+                                     trigger=UNTIL_DONE).awaitTermination()
+        want.extend(visits)
+
+    def check(*parts):
+        assert bag(rows(marts.read_stream_mart(spark, table).select("dvc_id", "base_dt"))) == bag(want)
+        if parts:
+            assert sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()) == sorted(parts)
+
+    arrive(("a", "20250601"), ("a", "20250601"), ("b", "20250602"))
+    arrive(("c", "20250601"), ("d", "20250602"))
+    with monkeypatch.context() as broken:
+        broken.setattr(marts, "register_partition_specs", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):  # stops after writing
+            marts.compact_days(spark, table, mart, "20250602")
+    check()
+    real = marts.register_partition_specs
+    with monkeypatch.context() as broken:
+        broken.setattr(marts, "register_partition_specs", lambda *args: (real(*args), 1 / 0))
+        with pytest.raises(ZeroDivisionError):  # stops before dropping the old partitions
+            marts.compact_days(spark, table, mart, "20250602")
+    check()
+    marts.compact_days(spark, table, mart, "20250602")
+    check("base_dt=20250601/batch=-2", "base_dt=20250602/batch=0", "base_dt=20250602/batch=1")
+    arrive(("late", "20250601"))
+    check()
+    assert marts.compact_days(spark, table, mart, "20250602") == ["20250601"]
+    assert marts.compact_days(spark, table, mart, "20250602") == []
+    check("base_dt=20250601/batch=-3", "base_dt=20250602/batch=0", "base_dt=20250602/batch=1")
