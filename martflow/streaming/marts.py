@@ -126,11 +126,10 @@ def compact_days(spark: SparkSession, table: str, mart_root: str, before: str) -
         register_partition_specs(spark, table, [
             ({"base_dt": day, "batch": batch}, f"{root}/base_dt={day}/batch={batch}")
             for day, batch in merged.items()])
-    for day, batches in finished.items():
-        batches = batches + [merged[day]] if day in merged else batches
-        if retired := _retired(batches):
-            specs = ", ".join(f"PARTITION (base_dt = '{day}', batch = {b})" for b in retired)
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    retired = [f"PARTITION (base_dt = '{day}', batch = {b})" for day, batches in finished.items()
+               for b in _retired(batches + [merged[day]] if day in merged else batches)]
+    for at in range(0, len(retired), 1000):  # so many partitions in one statement
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(retired[at : at + 1000])}")
     spark.catalog.refreshTable(table)
     return sorted(merged)
 
