@@ -95,6 +95,32 @@ def test_edit_similarity_matches_plain_dynamic_programming():
         assert line_dedup.edit_similarity(a, b) == pytest.approx(want)
 
 
+def test_like_lines_are_found_as_by_comparing_all(spark):
+    rng = random.Random(4)
+    lines = [[rng.choice(WORDS) for _ in range(rng.choice((5, 6, 9, 14, 30, 70)))] for _ in range(60)]
+    for line in lines[:60]:
+        for _ in range(2):
+            edited = list(line)
+            for _ in range(rng.randint(1, max(1, len(line) // 5))):
+                at = rng.randrange(len(edited))
+                edited[at : at + rng.randint(0, 1)] = rng.choice(([], [rng.choice(WORDS)], [rng.choice(WORDS)]))
+            lines.append(edited)
+    check_against_all_pairs(spark, lines)
+
+
+def check_against_all_pairs(spark, lines: list[list[str]]) -> None:
+    """Each line is a document; of every group linked by similarity 0.8 the first must stay."""
+    root = list(range(len(lines)))
+    for b, y in enumerate(lines):
+        for a, x in enumerate(lines[:b]):
+            if min(len(x), len(y)) >= 5 and line_dedup.word_edits(x, y) * 5 <= max(len(x), len(y)) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {k for k, r in enumerate(root) if r != k}
+
+
 def test_leaks_are_found_in_any_order(spark):
     item = prose(11, 48).replace("\n", " ").split()
     moved = " ".join(item[24:] + ["between"] + item[:24])
