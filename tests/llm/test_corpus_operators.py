@@ -108,6 +108,11 @@ def test_like_lines_are_found_as_by_comparing_all(spark):
     check_against_all_pairs(spark, lines)
 
 
+def test_table_rows_are_compared_with_all_others(spark):
+    rng = random.Random(5)
+    check_against_all_pairs(spark, [f"| {rng.randrange(6)} | {rng.choice(WORDS[:5])} | {rng.choice(WORDS[:5])} | {rng.choice(WORDS[:3])} |".split() for _ in range(60)])
+
+
 def check_against_all_pairs(spark, lines: list[list[str]]) -> None:
     """Each line is a document; of every group linked by similarity 0.8 the first must stay."""
     root = list(range(len(lines)))
