@@ -218,6 +218,14 @@ def test_personal_data(spark):
     assert found[2].spans == found[3].spans == "" and found[2].n_email == 0
 
 
+def test_other_spellings_are_found_in_any_line(spark):
+    # Made-up addresses.
+    texts = ["his address is jo(at)example.com as far as I know", "a@example.org jo(at)example.com", "a@example.org;jo(at)example.com", "plain words only\nand more of them"]
+    rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: [texts[r.doc_id][int(a) : int(b)] for _, a, b in (s.split(":") for s in r.spans.split(",") if s)] for r in rows}
+    assert found == {0: ["jo(at)example.com"], 1: ["a@example.org", "jo(at)example.com"], 2: ["a@example.org", "jo(at)example.com"], 3: []}
+
+
 def test_chain_marginals_match_enumeration():
     rng = np.random.default_rng(1)
     chain, features = crf.Chain(rng.normal(size=(3, 2)), rng.normal(size=(2, 2))), rng.normal(size=(7, 3))
