@@ -58,7 +58,7 @@ DEFAULT_AS_OF = "20250701000000"
 # with a double quote runs to the next double quote or the line end; empty
 # fields are NULL.
 LINE_FIELDS_SQL = (
-    "list_transform(regexp_extract_all(line, '(?:^|\\t)(\"[^\"]*(?:\"|$)|[^\\t]*)', 1), "
+    "list_transform(regexp_extract_all(chr(9) || line, '\\t(\"[^\"]*(?:\"|$)|[^\\t]*)', 1), "
     "lambda x: nullif(regexp_replace(x, '^\"|\"$', '', 'g'), ''))"
 )
 

@@ -36,6 +36,11 @@ def _files(spark: SparkSession, folder: str) -> set[str]:
     return {str(f.getPath()) for f in store.listStatus(path)} if store.exists(path) else set()
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file or a folder with anything in it."""
+    return bool(_files(spark, path))
+
+
 def replace_days(rows: DataFrame, root: str, days: list[str], day_col: str = "base_dt") -> None:
     """Write ``rows`` as ORC, one directory per day, replacing exactly the given days.
 
