@@ -53,9 +53,23 @@ def shared_root(spark: SparkSession) -> str:
     )
 
 
+_work_dirs: set[str] = set()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
-    return f"{shared_root(spark)}/martflow/{name}/{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/martflow/{name}/{uuid.uuid4().hex}"
+    _work_dirs.add(path)
+    return path
+
+
+def release_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`work_dir` gave this process, once nothing reads it any more."""
+    if path not in _work_dirs:
+        raise ValueError(f"not a work folder of this run: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _work_dirs.remove(path)
 
 
 def table_path(tables_dir: str, name: str) -> str:
