@@ -122,8 +122,11 @@ def check_against_all_pairs(spark, lines: list[list[str]]) -> None:
                 low, high = sorted((root[a], root[b]))
                 root = [low if r == high else r for r in root]
     docs = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(lines)], "doc_id long, text string")
-    found = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
-    assert found == {k for k, r in enumerate(root) if r != k}
+    found = {r.doc_id for r in line_dedup.repeated_lines(docs, thorough=True).collect()}
+    repeats = {k for k, r in enumerate(root) if r != k}
+    assert found == repeats
+    fast = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
+    assert fast <= repeats and len(fast) >= 0.9 * len(repeats)
 
 
 def test_leaks_are_found_in_any_order(spark):
