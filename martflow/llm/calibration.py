@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, per_class: int, max_chars: int) -> pd.DataFrame:
     """(text, label) of at most `per_class` documents for each value of a 0/1 label, on the driver.
 
-    Documents are taken in the order of their id's hash among those that `allowed` (over doc_id) admits.
-    Only here are texts cut, to `max_chars`, which bounds the sample whatever the corpus holds.
+    Documents are taken in the order of their id's hash among those that `allowed` (over doc_id) admits. Of these,
+    texts of more than `max_chars` characters are left out, so the sample is bounded whatever the corpus holds, and
+    every text in it is whole.
     """
     known = labels.where(F.col("doc_id").isNotNull() & allowed).select("doc_id", F.col(label).cast("int").alias("label"))
     order = F.xxhash64("doc_id")
     chosen = known.where("label = 1").orderBy(order).limit(per_class).union(known.where("label = 0").orderBy(order).limit(per_class))
-    texts = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, max_chars).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.length("text") <= max_chars)
     return texts.join(F.broadcast(chosen), "doc_id").orderBy(order).select("text", "label").limit(2 * per_class).toPandas()
 
 

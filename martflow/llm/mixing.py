@@ -107,13 +107,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copie
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
-    """The rows of `docs` that the mix takes, with the number of `copies` of each."""
+    """The rows of `docs` that the mix takes, with the number of `copies` of each; an earlier column of that name is replaced."""
     path = work_dir(docs.sparkSession, "taken_documents")
-    (mix_sources(docs, weights, max_copies).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id"))
+    (mix_sources(docs, weights, max_copies).where("copies > 0").groupBy(F.col("doc_id").alias("__taken_id"))
      .agg(F.max("copies").alias("copies")).write.parquet(path))
     taken = docs.sparkSession.read.parquet(path)
     docs = docs.drop("copies")
-    return docs.join(small_side(taken), docs["doc_id"].eqNullSafe(taken["taken_id"])).drop("taken_id")
+    return docs.join(small_side(taken), docs["doc_id"].eqNullSafe(taken["__taken_id"])).drop("__taken_id")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from martflow.llm.calibration import fit_logistic, labelled_sample, predict_logi
 from martflow.session import table_path
 
 THRESHOLD = 0.3
-# Bounds of the training sample: documents of each class, and characters of each document.
+# Bounds of the training sample: documents of each class, and their length; longer ones are not learned from.
 SAMPLE_DOCS = 3000
 SAMPLE_CHARS = 20_000
 _CLASSES = [

@@ -19,13 +19,20 @@ from martflow.session import table_path
 
 WINDOW_WORDS = 5
 THRESHOLD = 0.7
-# Bounds of the training sample: documents of each class, and characters of each document.
+# Bounds of the training sample: documents of each class, and their length; longer ones are not learned from.
 SAMPLE_DOCS = 4000
 SAMPLE_CHARS = 20_000
 ORDINARY_BYTES = 8192
 TOXIC_BYTES = 3000
-STEM_BYTES = range(4, 10)
-_CLEAN = bytes(32 if chr(b) in "\t\n\v\f\r.,;:!?\"'()" else tx.LOWER[b] for b in range(256))
+STEM_BYTES = range(4, 13)
+# A beginning marks toxic texts if it has this many contexts there, at least, and so many times its share elsewhere.
+MIN_CONTEXTS = 4
+CONTEXT_SHARE = 0.02
+ODDS = 20
+# Toxic texts are rarer than others, so each counts for this many in the calibration.
+TOXIC_WEIGHT = 5.0
+# ASCII letters lower-cased, digits and bytes beyond ASCII kept, all else a space.
+_CLEAN = bytes(tx.LOWER[b] if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
 @dataclass(frozen=True)
@@ -58,21 +65,25 @@ def _features(words: list[bytes], ordinary: zstd.ZstdCompressor, toxic: zstd.Zst
     return [*shares, float(np.log1p((g >= 4).sum())), min(int(g.max()), 8) / 8, float(g.mean()) / 4]
 
 
-def _marked_words(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> list[bytes]:
-    """Words of toxic texts whose beginning many of these texts have and hardly any others, rarest first.
+def _marks(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> list[bytes]:
+    """Words, or beginnings of words, that follow many different words in toxic texts and hardly any elsewhere, rarest first.
 
-    Beginnings catch inflected forms of a word that are rare one by one.
+    Beginnings catch inflected forms of a word that are rare one by one. Counting the different words before them,
+    not texts, keeps the ordinary words of a toxic text that was copied often from standing out.
     """
-    beginnings = lambda word: {word[:n] for n in STEM_BYTES if n <= len(word)}
+    def contexts(texts: list[list[bytes]]) -> tuple[Counter, int]:
+        pairs = {pair for words in texts for pair in zip([b"", *words], words)}
+        return Counter(stem for _, word in pairs for stem in {(word + b" ")[:n] for n in STEM_BYTES if n <= len(word) + 1}), len(pairs)
 
-    def frequency(texts: list[list[bytes]]) -> Counter:
-        return Counter(stem for words in texts for stem in {s for w in set(words) for s in beginnings(w + b" ")})
-
-    here, there = frequency(toxic), frequency(ordinary)
-    least = max(3, 0.03 * len(toxic))
-    marked = {s for s, n in here.items() if n >= least and n / len(toxic) > 8 * (there[s] + 1) / len(ordinary)}
-    counts = Counter(w for words in toxic for w in set(words) if len(w) < 40 and not marked.isdisjoint(beginnings(w + b" ")))
-    return sorted(counts, key=lambda w: (counts[w], w))
+    (here, size), (there, other_size) = contexts(toxic), contexts(ordinary)
+    least = max(MIN_CONTEXTS, CONTEXT_SHARE * len(toxic))
+    marked = [s for s, n in here.items() if n >= least and n / size > ODDS * (there[s] + 1) / other_size]
+    # Of beginnings that go on from each other, the one that explains most bytes stands for all.
+    chosen: dict[bytes, int] = {}
+    for stem in sorted(marked, key=lambda s: (-here[s] * len(s), s)):
+        if not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
+            chosen[stem] = here[stem]
+    return sorted(chosen, key=lambda s: (chosen[s], s))
 
 
 def _tail(words: list[bytes], size: int) -> bytes:
@@ -84,8 +95,8 @@ def _tail(words: list[bytes], size: int) -> bytes:
 def train(sample: pd.DataFrame) -> ToxicityModel | None:
     """Dictionaries and weights from texts with label 1 (toxic) or 0; None if either class is missing.
 
-    Both dictionaries hold the same common words, so ordinary text shortens alike under both. The toxic one
-    adds what marks toxic texts, the ordinary one as many bytes of running ordinary text. Each text's windows
+    Both dictionaries hold the same common words at the same distance, so ordinary text shortens alike under both.
+    The toxic one ends with what marks toxic texts, the ordinary one with as many empty bytes. Each text's windows
     are then compressed both ways, and a logistic regression sets the thresholds on what the toxic one saves.
     """
     texts = [t.encode().translate(_CLEAN).split() for t in sample["text"]]
@@ -95,24 +106,23 @@ def train(sample: pd.DataFrame) -> ToxicityModel | None:
         return None
     counts = Counter(w for words in plain for w in words)
     common = _tail([w for w, _ in reversed(counts.most_common(5000))], ORDINARY_BYTES)
-    marked = _tail(_marked_words(toxic, plain), TOXIC_BYTES)
-    running = _tail([w for words in plain[:200] for w in words], len(marked))
-    ordinary_data, toxic_data = running + common, common + marked
+    marked = _tail([stem.strip() for stem in _marks(toxic, plain)], TOXIC_BYTES)
+    ordinary_data, toxic_data = common + bytes(len(marked)), common + marked
     pair = _compressor(ordinary_data), _compressor(toxic_data)
     features = np.array([_features(words, *pair) for words in texts])
-    weights = fit_logistic(features, labels, positive_weight=2.0)
+    weights = fit_logistic(features, labels, positive_weight=TOXIC_WEIGHT)
     return ToxicityModel(ordinary_data, toxic_data, weights)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """`docs` with column toxicity, 0 to 1. Null and blank texts are scored as texts without a toxic window.
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None, column: str = "toxicity") -> DataFrame:
+    """`docs` with column `column`, 0 to 1, which replaces an earlier one of that name. Null and blank texts are scored as texts without a toxic window.
 
     Without a model (no labels of one class) every toxicity is 0.
     """
     if model is None:
-        return docs.withColumn("toxicity", F.lit(0.0))
-    kept = [c for c in docs.columns if c != "toxicity"]
-    schema = docs.select(*kept).schema.add("toxicity", "double")
+        return docs.withColumn(column, F.lit(0.0))
+    kept = [c for c in docs.columns if c != column]
+    schema = docs.select(*kept).schema.add(column, "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _compressor(model.ordinary), _compressor(model.toxic)
@@ -121,7 +131,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
             clean = data.tobytes().translate(_CLEAN)
             features = [_features(clean[a:b].split(), *pair) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
             scores = predict_logistic(model.weights, np.array(features))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*kept, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*kept, column])
 
     return docs.select(*kept).mapInArrow(run, schema)
 
