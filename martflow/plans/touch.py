@@ -61,6 +61,8 @@ def touch_fields_from_lines(lines: DataFrame, keep: list[str] | None = None) ->
 def _day_of_path(path: Column, root: str) -> Column:
     """``yyyyMMdd`` of a file at any depth below ``<root>/yyyy/MM/dd``; a file without a day fails the job."""
     folder = re.escape(root.rstrip("/").rpartition("/")[2])
+    # Spark gives paths with spaces and other characters escaped, but a plus sign as it is.
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     day = F.regexp_extract(path, rf"/{folder}/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/", 1)
     return F.when(day == "", F.raise_error(F.concat(F.lit("touch file without a day folder: "), path))
                   ).otherwise(F.regexp_replace(day, "/", ""))

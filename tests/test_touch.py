@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import pytest
 
 from martflow.functions.crypto import encrypt_base64
@@ -65,3 +66,12 @@ def test_touch_line_parsing_matches_sql(spark, tiny):
         duck_rows(tiny, touch.JSON_FIELD_OUTCOMES_SQL))
     assert bag(rows(touch.filter_server_actions(spark, tiny))) == bag(
         duck_rows(tiny, touch.FILTER_NOT_IN_SQL))
+
+
+@pytest.mark.parametrize("folder", ["touch logs", "tóuch 로그", "a+b%20c"])
+def test_touch_days_under_any_folder_name(spark, tmp_path, folder):
+    hour = tmp_path / folder / "2025" / "06" / "03" / "hh=04"
+    hour.mkdir(parents=True)
+    (hour / "part.txt").write_text("\t".join(["20250603040506"] + ["x"] * 28) + "\n")
+    got = touch.read_touch_days(spark, str(tmp_path / folder), [dt.date(2025, 6, 3)]).collect()
+    assert [r.base_dt for r in got] == ["20250603"]
