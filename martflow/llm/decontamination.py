@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from martflow.session import table_path, work_dir
 MIN_MATCH = 5
 MIN_COVERAGE = 0.8
 # Characters of benchmark text that go to all tasks at a time; a larger benchmark takes several passes.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 10_000_000
 _ROLL = np.uint64(0x100000001B3)
 
 
@@ -32,58 +32,109 @@ def window_hashes(tokens: np.ndarray, size: int) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Seeds:
-    """Tokens of some benchmark items, and all their token windows in the order of their hashes."""
+class Tokens:
+    """Tokens of some texts in a row, ready to compare spans of any length by their Karp-Rabin hashes."""
 
-    item_ids: np.ndarray
     bounds: np.ndarray
-    hashes: np.ndarray
+    owner: np.ndarray
+    sums: np.ndarray
+    hashes: np.ndarray  # of the windows that lie inside one text
     places: np.ndarray
+    led: np.ndarray  # hash of each such window with the token before it
 
     @classmethod
-    def of(cls, item_ids: np.ndarray, texts: pa.Array, size: int) -> Seeds:
+    def of(cls, texts: pa.Array, size: int, edge: int) -> Tokens:
+        """`edge` stands for the token before a text's first one."""
         data, byte_bounds = tx.texts(texts)
         first, last, owner = tx.words(data, byte_bounds)
-        bounds = np.searchsorted(owner, np.arange(len(item_ids) + 1))
-        hashes = window_hashes(tx.hashes(data, first, last), size)
-        places = np.arange(len(hashes))
-        places = places[owner[: len(hashes)] == owner[size - 1 :]] if len(hashes) else places
-        order = np.argsort(hashes[places], kind="stable")
-        return cls(item_ids, bounds, hashes[places][order], places[order])
+        tokens = tx.hashes(data, first, last)
+        bounds = np.searchsorted(owner, np.arange(len(byte_bounds)))
+        sums = np.zeros(len(tokens) + 1, np.uint64)
+        np.cumsum(tokens * tx.power_tables(len(tokens) + 1)[0][: len(tokens)], out=sums[1:])
+        before = np.concatenate((np.zeros(1, np.uint64), tokens))[: len(tokens)]
+        before[bounds[:-1][np.diff(bounds) > 0]] = edge
+        hashes = window_hashes(tokens, size)
+        places = np.flatnonzero(owner[: len(hashes)] == owner[size - 1 :]) if len(hashes) else np.zeros(0, np.int64)
+        hashes = hashes[places]
+        return cls(bounds, owner, sums, hashes, places, tx.mix(hashes + tx.mix(before[places])))
+
+    def spans(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return (self.sums[starts + sizes] - self.sums[starts]) * tx.power_tables(len(self.sums))[1][starts]
+
+
+@dataclass(frozen=True)
+class Seeds:
+    """The benchmark items of one pass, with their windows in the order of their hashes."""
 
+    item_ids: np.ndarray
+    tokens: Tokens
+
+    @classmethod
+    def of(cls, item_ids: np.ndarray, texts: pa.Array, size: int) -> Seeds:
+        found = Tokens.of(texts, size, edge=1)
+        order = np.lexsort((found.led, found.hashes))
+        return cls(item_ids, replace(found, hashes=found.hashes[order], places=found.places[order], led=found.led[order]))
 
-def tile(ours: np.ndarray, theirs: np.ndarray, size: int) -> list[tuple[int, int, int]]:
-    """Tiles (our start, their start, length) from the starts of all equal windows of `size` tokens.
 
-    Again and again the longest run of equal tokens that touches no tile becomes one, until none of `size`
-    tokens is left. Of equally long runs the first in our text wins.
+def common_runs(seeds: Tokens, docs: Tokens, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(benchmark start, document start, length) of every run of equal tokens that cannot grow on either side.
+
+    A run starts where windows of `size` tokens are equal and the tokens before them differ, so only such pairs
+    are listed: a word repeated a thousand times on both sides gives thousands of runs, not a million pairs.
+    """
+    low, high = np.searchsorted(seeds.hashes, docs.hashes), np.searchsorted(seeds.hashes, docs.hashes, "right")
+    hit = np.flatnonzero(high > low)
+    low, high = low[hit], high[hit]
+    # Seeds with the same token before them lie together within the seeds of one window.
+    blocks = np.flatnonzero(np.concatenate(([True], seeds.led[1:] != seeds.led[:-1]))) if len(seeds.led) else np.zeros(0, np.int64)
+    ends = np.append(blocks[1:], len(seeds.led))
+    by_led = np.argsort(seeds.led[blocks], kind="stable")
+    skip = np.zeros(len(hit), np.int64)
+    start = high.copy()
+    if len(hit):
+        at = by_led[np.minimum(np.searchsorted(seeds.led[blocks][by_led], docs.led[hit]), len(blocks) - 1)]
+        same = seeds.led[blocks[at]] == docs.led[hit]
+        start[same], skip[same] = blocks[at[same]], (ends - blocks)[at[same]]
+    n = high - low - skip
+    nth = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    nth += np.where(nth >= np.repeat(start, n), np.repeat(skip, n), 0)
+    ours, theirs = seeds.places[nth], docs.places[np.repeat(hit, n)]
+    # The longest equal span from each start, by halving.
+    known = np.full(len(ours), size)
+    limit = np.minimum(seeds.bounds[seeds.owner[ours] + 1] - ours, docs.bounds[docs.owner[theirs] + 1] - theirs)
+    while len(more := np.flatnonzero(known < limit)):
+        half = (known[more] + limit[more] + 1) // 2
+        equal = seeds.spans(ours[more], half) == docs.spans(theirs[more], half)
+        known[more[equal]], limit[more[~equal]] = half[equal], half[~equal] - 1
+    return ours, theirs, known
+
+
+def tile(ours: np.ndarray, theirs: np.ndarray, sizes: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """Tiles (our start, their start, length) from all runs of equal tokens.
+
+    Again and again the longest run that touches no tile becomes one, and what it covers is cut out of the
+    others, until no run of `least` tokens is left. Of equally long runs the first in our text wins.
     """
     tiles = []
-    order = np.lexsort((ours, theirs - ours))
-    ours, theirs = ours[order], theirs[order]
-    while len(ours):
-        fresh = np.concatenate(([True], (np.diff(ours) != 1) | (np.diff(theirs) != 1)))
-        begins = np.flatnonzero(fresh)
-        sizes = np.diff(np.append(begins, len(ours)))
+    while len(sizes):
         longest = np.flatnonzero(sizes == sizes.max())
-        at = begins[longest[np.lexsort((theirs[begins[longest]], ours[begins[longest]]))[0]]]
-        a, b, n = int(ours[at]), int(theirs[at]), int(sizes.max()) + size - 1
+        at = longest[np.lexsort((theirs[longest], ours[longest]))[0]]
+        a, b, n = int(ours[at]), int(theirs[at]), int(sizes[at])
         tiles.append((a, b, n))
-        free = ((ours + size <= a) | (ours >= a + n)) & ((theirs + size <= b) | (theirs >= b + n))
-        ours, theirs = ours[free], theirs[free]
+        # Offsets at which a run enters and leaves the tile, on our side and on theirs.
+        gaps = np.sort(np.stack((a - ours, b - theirs)), axis=0)
+        cuts = [(np.zeros_like(sizes), gaps[0]), (gaps[0] + n, gaps[1]), (gaps[1] + n, sizes)]
+        clear = (gaps[0] + n <= 0) | (gaps[0] >= sizes), (gaps[1] + n <= 0) | (gaps[1] >= sizes)
+        untouched = clear[0] & clear[1]
+        parts = [(ours[untouched], theirs[untouched], sizes[untouched])]
+        for start, end in cuts:
+            start, end = np.clip(start, 0, sizes), np.clip(end, 0, sizes)
+            left = ~untouched & (end - start >= least)
+            parts.append((ours[left] + start[left], theirs[left] + start[left], (end - start)[left]))
+        ours, theirs, sizes = (np.concatenate(side) for side in zip(*parts))
     return tiles
 
 
-def _matches(seeds: Seeds, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(benchmark place, document place) of every pair of equal windows."""
-    lo = np.searchsorted(seeds.hashes, hashes)
-    hit = np.flatnonzero(seeds.hashes[np.minimum(lo, len(seeds.hashes) - 1)] == hashes)
-    lo = lo[hit]
-    n = np.searchsorted(seeds.hashes, hashes[hit], "right") - lo
-    step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    return seeds.places[np.repeat(lo, n) + step], np.repeat(hit, n)
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage, n_tiles, longest) for every document that holds most of a benchmark text.
 
@@ -99,27 +150,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH
     def finder(shared):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seeds: Seeds = shared.value
+            items = seeds.tokens
             for batch in tx.slices(batches):
-                data, byte_bounds = tx.texts(batch.column(1))
-                first, last, owner = tx.words(data, byte_bounds)
-                hashes = window_hashes(tx.hashes(data, first, last), min_match)
-                ours, theirs = _matches(seeds, hashes) if len(seeds.hashes) else (np.zeros(0, int), np.zeros(0, int))
-                inside = owner[theirs] == owner[theirs + min_match - 1] if len(theirs) else np.zeros(0, bool)
-                ours, theirs = ours[inside], theirs[inside]
-                item = np.searchsorted(seeds.bounds, ours, "right") - 1
-                order = np.lexsort((item, owner[theirs]))
-                ours, theirs, item = ours[order], theirs[order], item[order]
-                pair = owner[theirs] * len(seeds.item_ids) + item
-                cuts = np.flatnonzero(np.diff(pair, prepend=-1, append=-1))
+                docs = Tokens.of(batch.column(1), min_match, edge=2)
+                ours, theirs, sizes = common_runs(items, docs, min_match)
+                item, doc = items.owner[ours], docs.owner[theirs]
+                order = np.lexsort((item, doc))
+                ours, theirs, sizes, item, doc = ours[order], theirs[order], sizes[order], item[order], doc[order]
+                cuts = np.flatnonzero(np.diff(doc * len(seeds.item_ids) + item, prepend=-1, append=-1))
+                if len(cuts) < 2:
+                    continue
+                lengths = np.diff(items.bounds)[item[cuts[:-1]]]
+                # Even without overlaps the runs of other pairs cannot cover enough.
+                worth = np.flatnonzero(np.add.reduceat(sizes, cuts[:-1]) >= min_coverage * lengths)
                 rows = []
-                for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
-                    size = int(seeds.bounds[item[a] + 1] - seeds.bounds[item[a]])
-                    if (len(np.unique(ours[a:b])) * min_match) < min_coverage * size:
-                        continue  # even without overlaps these windows cannot cover enough
-                    tiles = tile(ours[a:b], theirs[a:b], min_match)
+                for a, b, size in zip(cuts[worth].tolist(), cuts[worth + 1].tolist(), lengths[worth].tolist()):
+                    tiles = tile(ours[a:b], theirs[a:b], sizes[a:b], min_match)
                     covered = sum(n for _, _, n in tiles) / size
                     if covered >= min_coverage:
-                        rows.append((int(owner[theirs[a]]), int(seeds.item_ids[item[a]]), covered, len(tiles), max(n for _, _, n in tiles)))
+                        rows.append((int(doc[a]), int(seeds.item_ids[item[a]]), covered, len(tiles), max(n for _, _, n in tiles)))
                 if rows:
                     at, *found = zip(*rows)
                     kinds = (pa.int64(), pa.float64(), pa.int32(), pa.int32())

@@ -18,7 +18,7 @@ _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, up to n; kept for the next call."""
     if len(_powers[0]) < n:
         size = max(n, 1 << 20)
@@ -72,7 +72,7 @@ def words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = SPACES)
 
 def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, ASCII letters lower-cased."""
-    powers, inverses = _power_tables(len(data) + 1)
+    powers, inverses = power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * inverses[starts])
