@@ -21,10 +21,7 @@ PARTS = 1000
 
 def word_count(text: Column) -> Column:
     """Number of words between spaces, tabs and line breaks; 0 for a null text."""
-    spaced = F.trim(F.translate(F.coalesce(text, F.lit("")), "\t\n\u000b\f\r", "     "))
-    gaps = F.length(spaced) - F.length(F.translate(spaced, " ", ""))
-    extra = F.length(spaced) - F.length(F.regexp_replace(spaced, "  +", " "))
-    return F.when(spaced == "", 0).otherwise(gaps - extra + 1).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_copies: int) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martflow.llm import decontamination, mixing
 
@@ -82,3 +83,9 @@ def test_rates_follow_the_size_within_a_source(spark):
         assert (part["size"] * part["copies"]).sum() == pytest.approx(part["target"].iloc[0], rel=0.002)
         assert ((part["copies"] - part["rate"]).abs() <= 1).all()
     assert got[got["source"] == "empty"]["copies"].tolist() == [0, 0] and not math.isnan(got["target"].sum())
+
+
+def test_words_are_counted_between_all_kinds_of_spaces(spark):
+    texts = {"": 0, " \t\n": 0, "one": 1, " a\u000b\u000cb\r\nc  d ": 4, "no\u00a0break \u3000": 2}
+    rows = spark.createDataFrame([(t,) for t in texts] + [(None,)], "text string").select("text", mixing.word_count(F.col("text")).alias("n")).collect()
+    assert {r.text: r.n for r in rows} == {**texts, None: 0}
