@@ -23,6 +23,8 @@ from martflow.session import table_path, work_dir
 START, END = np.uint64(1), np.uint64(2)
 # Tokens counted together before anything is sent on; more of them repeat more pairs.
 FLUSH = 1_000_000
+# Bytes of training text for each shard, so that one fits in a task's memory however large the corpus.
+SHARD_TEXT = 128 << 20
 # The pairs of one frequent word are dealt over this many shards.
 SPREAD = 8
 
@@ -59,6 +61,8 @@ def _combine(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
 def _save(folder: str, name: str, array: np.ndarray) -> None:
     """Write under a name of its own first: a repeated or lost task never leaves half a file."""
     draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    if name.startswith(("counts", "facts")):
+        array = array.astype(np.min_scalar_type(array.max(initial=0)))
     with open(draft, "wb") as file:
         np.save(file, array)
     os.replace(draft, f"{folder}/{name}.npy")
@@ -102,18 +106,18 @@ def _write_pairs(folder: str, shards: int):
     """One shard of pairs: save its counts, pass on what each word needs from them."""
 
     def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        before, tokens, n = _joined(rows["before"], np.uint64), _joined(rows["token"], np.uint64), _joined(rows["n"], np.uint32)
+        before, tokens, n = _joined(rows["before"], np.uint64), _joined(rows["token"], np.uint64), _joined(rows["n"], np.uint32).astype(np.uint64)
         hashed = _pair_hash(before, tokens)
         order = np.argsort(hashed, kind="stable")
         first = np.flatnonzero(np.concatenate(([True], np.diff(hashed[order]) != 0)))
-        hashed, before, tokens, n = hashed[order][first], before[order][first], tokens[order][first], np.add.reduceat(n[order], first, dtype=np.uint32)
+        hashed, before, tokens, n = hashed[order][first], before[order][first], tokens[order][first], (np.add.reduceat(n[order], first) if len(first) else n)
         _save(folder, f"pairs-{key[0].as_py()}", hashed)
         _save(folder, f"counts-{key[0].as_py()}", n)
-        followed = _combine(before, n, *((np.minimum(n, 3) == k).astype(np.uint32) for k in (1, 2, 3)))
-        preceded = _combine(tokens, np.ones(len(tokens), np.uint32))
-        none = [np.zeros(len(preceded[0]), np.uint32)] * 4
+        followed = _combine(before, n, *((np.minimum(n, 3) == k).astype(np.uint64) for k in (1, 2, 3)))
+        preceded = _combine(tokens, np.ones(len(tokens), np.uint64))
+        none = [np.zeros(len(preceded[0]), np.uint64)] * 4
         words = np.concatenate((followed[0], preceded[0]))
-        facts = np.column_stack([np.concatenate(side) for side in zip([*followed[1:], np.zeros(len(followed[0]), np.uint32)], [*none, preceded[1]])])
+        facts = np.column_stack([np.concatenate(side) for side in zip([*followed[1:], np.zeros(len(followed[0]), np.uint64)], [*none, preceded[1]])])
         part = (words % np.uint64(shards)).astype(np.int32)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(shards + 1)).tolist()
@@ -132,7 +136,7 @@ def _write_words(folder: str):
     """One part of the vocabulary: per word its count, its numbers of followers seen once, twice, more often, and of predecessors."""
 
     def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        facts = _joined(rows["facts"], np.uint32).reshape(-1, 5)
+        facts = _joined(rows["facts"], np.uint64).reshape(-1, 5)
         words, *sums = _combine(_joined(rows["word"], np.uint64), *facts.T)
         facts = np.column_stack(sums)
         _save(folder, f"words-{key[0].as_py()}", words)
@@ -172,9 +176,10 @@ def train(docs: DataFrame) -> BigramModel:
     if "://" in folder:
         raise ValueError(f"the language model needs a shared folder that all workers have mounted, not {root}")
     os.makedirs(folder)
-    shards = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_TEXT))
     pairs = docs.select("text").mapInArrow(_count_pairs(shards), "shard int, before binary, token binary, n binary")
-    (pairs.groupBy("shard").applyInArrow(_write_pairs(folder, shards), "part int, word binary, facts binary, kinds array<long>")
+    (pairs.repartition(shards, "shard").groupBy("shard").applyInArrow(_write_pairs(folder, shards), "part int, word binary, facts binary, kinds array<long>")
      .write.parquet(f"{root}/facts"))
     facts = spark.read.parquet(f"{root}/facts")
     sums = lambda: [F.sum(F.col("kinds")[k]) for k in range(4)]
@@ -193,7 +198,7 @@ def _mapped(path: str) -> np.ndarray | None:
 
 def _look_up(folder: str, keys_name: str, values_name: str, shard: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
     """Values of all keys from the sorted arrays of their shards; zeros for keys that are not there."""
-    out = np.zeros((len(keys), width), np.uint32)
+    out = np.zeros((len(keys), width), np.int64)
     order = np.lexsort((keys, shard))
     cuts = np.flatnonzero(np.diff(shard[order], prepend=-1, append=-1))
     for a, b in zip(cuts, cuts[1:]):

@@ -178,20 +178,52 @@ def test_filter_cascade_is_exact(spark):
     assert wrong.count() == 0 and len(cascade.bits) > 1
 
 
-def test_language_model_probabilities_add_up(spark, odd_docs):
+def test_language_model_matches_plain_kneser_ney(spark, odd_docs):
     docs = odd_docs.where("doc_id < 8")
     model = language_model.train(docs)
     tokens = Counter(w for r in docs.collect() for w in [*words_of(r.text), None])
     assert (model.tokens, model.words) == (sum(tokens.values()), len(tokens))
-    # The end and every known word after "katon", and an unknown word, share a probability of one.
-    words = [w for w in tokens if w]
-    probes = spark.createDataFrame([(0, "katon"), *((i + 1, f"katon {w}") for i, w in enumerate([*words, "unseen"]))], "doc_id long, text string")
-    scores = {r.doc_id: r for r in language_model.score_texts(probes, model).collect()}
-    alone = language_model.score_texts(spark.createDataFrame([(i, w) for i, w in enumerate([*words, "unseen"])], "doc_id long, text string"), model)
-    assert all(r.n_tokens == 2 for r in alone.collect()) and scores[0].n_known == 2
-    base = sum(math.log10((tokens[w] + 1) / (model.tokens + model.words + 1)) for w in ("katon", None))
-    assert scores[0].base_score == pytest.approx(base)
-    assert all(r.score < 0 for r in scores.values())
+    # Plain interpolated modified Kneser-Ney over the same texts; None is the end, "" the start.
+    pairs = Counter((a, b) for r in docs.collect() for w in [words_of(r.text)] for a, b in zip(["", *w], [*w, None]))
+    followed, preceded = {}, {}
+    for (a, b), n in pairs.items():
+        followed.setdefault(a, []).append(n)
+        preceded.setdefault(b, []).append(n)
+
+    def discounts(counts):
+        n = [max(1, sum(c == k for c in counts)) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3))]
+
+    of_pairs, of_words = discounts(list(pairs.values())), discounts([len(p) for p in preceded.values()])
+    spare = sum(of_words[min(len(p), 3)] for p in preceded.values()) / len(pairs)
+
+    def chance(a, b):
+        n = len(preceded.get(b, []))
+        alone = max(n - of_words[min(n, 3)], 0) / len(pairs) + spare / (len(tokens) + 1)
+        if a not in followed:
+            return alone
+        own = max(pairs[a, b] - of_pairs[min(pairs[a, b], 3)], 0)
+        return (own + sum(of_pairs[min(k, 3)] for k in followed[a]) * alone) / sum(followed[a])
+
+    for word in ("katon", "", "unseen"):
+        assert sum(chance(word, w) for w in [*tokens, "other"]) == pytest.approx(1)
+    texts = ["katon", "katon unseen lover", prose(1), prose(77), prose(78, 6000), "", None]
+    probes = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in language_model.score_texts(probes, model).collect():
+        w = words_of(texts[r.doc_id])
+        assert (r.n_tokens, r.n_known) == (len(w) + 1, sum(t in tokens for t in [*w, None]))
+        assert r.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["", *w], [*w, None])))
+        assert r.base_score == pytest.approx(sum(math.log10((tokens[t] + 1) / (model.tokens + model.words + 1)) for t in [*w, None]))
+
+
+def test_language_model_counts_beyond_32_bits(tmp_path):
+    many = np.array([3 << 30], np.uint64)
+    word, total = language_model._combine(np.array([7, 7], np.uint64), np.concatenate((many, many)))
+    language_model._save(str(tmp_path), "counts-0", total)
+    language_model._save(str(tmp_path), "pairs-0", word)
+    found = language_model._look_up(str(tmp_path), "pairs", "counts", np.zeros(2, np.int32), np.array([7, 8], np.uint64), 1)
+    assert found.tolist() == [[6 << 30], [0]]
 
 
 def test_native_fingerprints(spark, odd_docs):
