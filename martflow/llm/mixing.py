@@ -103,7 +103,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copie
     Sizes are words. Each source's copies hold close to its target; no document is taken more than
     `max_copies` times. Within a source the rate is exp(lambda * size): long documents give most of what a
     source has to add or to save. The choice hangs on the doc_id's hash alone, so reruns agree. A null source
-    is a source of its own; texts without words have size 0 and are taken once, unless their whole source has none.
+    is a source of its own; texts without words have size 0 and are never taken, as they give the mix nothing.
 
     One source's Newton steps run in one task, over its number of documents of each size. Those are few: a
     source of w words has less than sqrt(2 * w) different sizes.
@@ -119,7 +119,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copie
               .groupBy("source").applyInPandas(_tilts(max_copies), "source string, source_size long, target double, tilt double"))
     solved.write.parquet(f"{path}/tilts")
     tilts = small_side(spark.read.parquet(f"{path}/tilts"))
-    rate = F.when(F.col("source_size") > 0, F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))).otherwise(0.0)
+    rate = F.when(F.col("size") > 0, F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))).otherwise(0.0)
     extra = F.col("rate") - F.floor("rate")
     # A document whose draw lies below the fraction of its rate is in the lower half of the buckets.
     bucket = F.least(F.floor(F.col("draw") / extra * (BUCKETS // 2)), F.lit(BUCKETS - 1)).cast("int")
