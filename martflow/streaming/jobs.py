@@ -1,7 +1,7 @@
 """Stream queries over a folder of input tables, run to completion and read back.
 
-Each entry point streams one table file of the folder (``pathGlobFilter``),
-runs its query with ``availableNow`` (every available file, then stop) into a
+Each entry point streams one table of the folder (a Parquet file or a folder of
+them), runs its query with ``availableNow`` (every available file, then stop) into a
 fresh folder under the shared root, and returns the output as a DataFrame.
 In production the same ``start_*`` functions run on a Kafka source with a
 3-second processing-time trigger.
@@ -24,9 +24,14 @@ LOG_SCHEMA = "ts timestamp, logger string, level string, thread string, message
 LINES_SCHEMA = "poc string, dt string, line string"
 
 
+def _table(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """A table as a stream; its path is a pattern, as Spark streams a single file only by one."""
+    return clicks.read_files(spark, table_path(tables_dir, f"{{{name}}}"), schema)
+
+
 def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return clicks.read_files(spark, tables_dir, clicks.CLICK_SCHEMA, name_glob="click_messages.parquet")
+    return _table(spark, tables_dir, "click_messages", clicks.CLICK_SCHEMA)
 
 
 def _run(query) -> None:
@@ -93,7 +98,7 @@ def stream_log_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log records routed as a stream to one folder per sink, read back."""
     configure(spark)
     base = work_dir(spark, "stream_log_route")
-    logs = clicks.read_files(spark, tables_dir, LOG_SCHEMA, name_glob="log_records.parquet")
+    logs = _table(spark, tables_dir, "log_records", LOG_SCHEMA)
     folders = {sink: f"{base}/{sink}" for sink in ("console", "file", "kafka")}
     targets = {sink: marts.to_folder(folder) for sink, folder in folders.items()}
     _run(marts.start_log_route(logs, routes_table(spark), targets, f"{base}/checkpoint", UNTIL_DONE))
@@ -105,7 +110,7 @@ def stream_theme_visit_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     base = work_dir(spark, "stream_theme_mart")
     table = "stream_theme_visit_mart_" + base.rsplit("/", 1)[-1][:12]
-    lines = clicks.read_files(spark, tables_dir, LINES_SCHEMA, name_glob="app_log_lines.parquet")
+    lines = _table(spark, tables_dir, "app_log_lines", LINES_SCHEMA)
     themes = spark.read.parquet(table_path(tables_dir, "app_themes"))
     _run(marts.start_theme_visit_mart(lines, themes, f"{base}/mart", table, f"{base}/checkpoint",
                                       DEFAULT_AS_OF, trigger=UNTIL_DONE))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from martflow.session import work_dir
-from martflow.streaming import clicks
+from martflow.streaming import clicks, jobs
 from tests.conftest import bag, rows
 
 UNTIL_DONE = {"availableNow": True}
@@ -84,3 +86,18 @@ def test_publish_a_stream_through_folder(spark):
                              fmt="json", trigger=UNTIL_DONE)
     q.awaitTermination()
     assert bag(rows(clicks.consume(spark, f"{base}/topic", fmt="json"))) == bag([("k", "a,b"), (None, None)])
+
+
+# Made-up clicks; the second is delivered twice.
+HOME = msg(0, 1, "20250615090001", "m1,v1,home")
+CART = msg(1, 2, "20250615090002", "m2,v2,cart")
+START = dt.datetime(2025, 6, 15, 9, 0, 0)
+
+
+@pytest.mark.parametrize("query, expected", [
+    (jobs.stream_explode, [(w,) for w in ("m1", "v1", "home", "m2", "v2", "cart", "m2", "v2", "cart")]),
+])
+def test_table_of_several_files_is_streamed_whole(spark, tmp_path, query, expected):
+    for part in ([HOME, CART], [CART]):
+        write_part(spark, str(tmp_path / "click_messages.parquet"), part)
+    assert bag(rows(query(spark, str(tmp_path)))) == bag(expected)
