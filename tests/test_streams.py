@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from martflow.logs.routing import log_route
 from martflow.session import work_dir
 from martflow.streaming import clicks, jobs
 from tests.conftest import bag, rows
@@ -104,3 +105,12 @@ def test_table_of_several_files_is_streamed_whole(spark, tmp_path, query, expect
     for part in ([HOME, CART], [CART]):
         write_part(spark, str(tmp_path / "click_messages.parquet"), part)
     assert bag(rows(query(spark, str(tmp_path)))) == bag(expected)
+
+
+def test_log_table_of_several_files_is_routed_whole(spark, tmp_path):
+    table = str(tmp_path / "log_records.parquet")
+    for level in ("INFO", "ERROR"):
+        row = (START, "file.audit", level, "main", "made-up message")
+        spark.createDataFrame([row], jobs.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(table)
+    routed = rows(jobs.stream_log_route(spark, str(tmp_path)))
+    assert len(routed) == 2 and bag(routed) == bag(rows(log_route(spark, str(tmp_path))))
