@@ -102,6 +102,7 @@ START = dt.datetime(2025, 6, 15, 9, 0, 0)
     (jobs.stream_field_sum_cumulative, [(HOME[4], 3, 1), (CART[4], 6, 2)]),
     (jobs.stream_page_minute_counts, [(START, "home", 1), (START, "cart", 1)]),
     (jobs.stream_pair_one, [(*HOME[4:], 1), (*CART[4:], 1), (*CART[4:], 1)]),
+    (jobs.stream_tail, [HOME, CART, CART]),
 ])
 def test_table_of_several_files_is_streamed_whole(spark, tmp_path, query, expected):
     for part in ([HOME, CART], [CART]):
