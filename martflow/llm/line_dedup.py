@@ -32,6 +32,10 @@ _ROLL = 0x100000001B3
 # Word pairs of this many documents tell which pairs are common; the estimate sets how fast like lines are found, not which.
 SAMPLE = 20_000
 _CELL_BITS = 20
+# A set of line keys is held as bits: SLOTS for each key, 2**MAX_SLOT_BITS at most. A bit may stand for several keys.
+SLOTS = 32
+MAX_SLOT_BITS = 30
+_BITMAP_BITS = 15  # of the bitmaps that Spark builds
 # A word pair's rank: 5 bits for how common it is, then 42 bits of its hash. The other 17 bits of a value number a line or hold its size.
 _RANK_BITS = 47
 _SIZE_BITS = 64 - _RANK_BITS
@@ -56,6 +60,13 @@ def _words_of_lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, .
             owner, np.arange(len(starts)) - np.searchsorted(owner, owner))
 
 
+def _line_keys(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of the words of every line, in their order; the lines have `sizes` words, none of them 0."""
+    begins = np.cumsum(sizes) - sizes
+    place = (np.arange(len(hashes)) - np.repeat(begins, sizes)).astype(np.uint64)
+    return tx.mix(np.add.reduceat(tx.mix(hashes + place * np.uint64(_ROLL)), begins))
+
+
 def common_pairs(docs: DataFrame) -> np.ndarray:
     """For each value of the first bits of a word pair's hash: about the binary logarithm of its count in a sample of `docs`."""
 
@@ -114,9 +125,7 @@ def _line_table(ids: pa.Array, data: np.ndarray, bounds: np.ndarray, common: np.
     hashes, line, sizes = hashes[kept], line[kept], sizes[lines]
     if not len(lines):
         return pa.RecordBatch.from_pylist([], LINES)
-    begins = np.cumsum(sizes) - sizes
-    place = (np.arange(len(line)) - np.repeat(begins, sizes)).astype(np.uint64)
-    keys = tx.mix(np.add.reduceat(tx.mix(hashes + place * np.uint64(_ROLL)), begins))
+    keys = _line_keys(hashes, sizes)
     fresh = np.zeros(len(keys), bool)
     values, at = np.unique(keys, return_index=True)
     fresh[at] = [k not in seen for k in values.tolist()]
@@ -176,20 +185,41 @@ def edit_similarity(a: list[str], b: list[str], least: float = 0.0) -> float:
     return 1 - edits / longest if edits <= most else 0.0
 
 
-def _pick_lines(wanted: str) -> callable:
-    """Task side: the lines whose numbers column `wanted` lists, as (key, line)."""
+def _marks(keys: DataFrame) -> np.ndarray:
+    """Bits of which those that the last bits of a key in column `key` number are set; a few bytes for each key."""
+    slots = 1 << min(max((SLOTS * keys.count()).bit_length(), _BITMAP_BITS), MAX_SLOT_BITS)
+    slot = F.col("key").bitwiseAND(F.lit(slots - 1))
+    found = (keys.select(F.shiftright(slot, _BITMAP_BITS).alias("part"), slot.bitwiseAND(F.lit((1 << _BITMAP_BITS) - 1)).alias("bit"))
+             .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow())
+    marks = np.zeros((slots >> _BITMAP_BITS, (1 << _BITMAP_BITS) // 8), np.uint8)
+    for part, bits in zip(found["part"].to_pylist(), found["bits"]):
+        marks[part] = np.frombuffer(bits.as_buffer(), np.uint8)
+    return marks.ravel()
+
+
+def _pick_lines(marks: np.ndarray, min_words: int) -> callable:
+    """Task side: the lines whose keys are marked, as (key, line), each once in a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in tx.slices(batches):
-            keys, lines = [], []
-            for text, asked in zip(batch.column("text").to_pylist(), batch.column(wanted).to_pylist()):
-                parts = (text or "").split("\n")
-                for x in asked:
-                    if x["line"] < len(parts):
-                        keys.append(x["key"])
-                        lines.append(" ".join(parts[x["line"]].lower().split()))
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lines, pa.string())], ["key", "words"])
+            data, bounds = tx.texts(batch.column(0))
+            hashes, line, owner, _ = _words_of_lines(data, bounds)
+            sizes = np.bincount(line, minlength=len(owner))
+            lines = np.flatnonzero(sizes >= min_words)
+            if not len(lines):
+                continue
+            keys = _line_keys(hashes[sizes[line] >= min_words], sizes[lines])
+            slot = (keys & np.uint64(8 * len(marks) - 1)).astype(np.int64)
+            marked = np.flatnonzero(marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+            starts, ends, _ = tx.lines(data, bounds)
+            found = {}
+            for key, at in zip(keys[marked].view(np.int64).tolist(), lines[marked].tolist()):
+                if key not in seen:
+                    seen.add(key)
+                    found[key] = " ".join(data[starts[at] : ends[at]].tobytes().decode().lower().split())
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.string())], ["key", "words"])
 
     return run
 
@@ -284,19 +314,16 @@ def _candidates(lines: DataFrame, min_similarity: float, thorough: bool) -> Data
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _alike(docs: DataFrame, classes: DataFrame, links: DataFrame, min_similarity: float, root: str) -> DataFrame:
-    """The links (a, b) whose lines, read from `docs`, are alike enough."""
+def _alike(docs: DataFrame, links: DataFrame, min_words: int, min_similarity: float, root: str) -> DataFrame:
+    """The links (a, b) whose lines, read from `docs`, are alike enough.
+
+    Whole documents are only scanned here, never shuffled, however many of them hold a linked line.
+    """
     spark = docs.sparkSession
     links.write.parquet(f"{root}/links")
     links = spark.read.parquet(f"{root}/links")
-    asked = links.select("a").union(links.select("b")).distinct().withColumnRenamed("a", "key")
-    asked = (classes.join(asked, "key").groupBy(F.col("kept.doc_id").alias("asked_id"))
-             .agg(F.collect_list(F.struct("key", F.col("kept.line").alias("line"))).alias("asked")))
-    asked.write.parquet(f"{root}/asked")
-    asked = spark.read.parquet(f"{root}/asked")
-    texts = (docs.select("doc_id", "text").join(small_side(asked), docs["doc_id"].eqNullSafe(asked["asked_id"]))
-             .select("text", "asked").mapInArrow(_pick_lines("asked"), "key long, words string"))
-    texts.write.parquet(f"{root}/texts")
+    marks = _marks(links.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    docs.select("text").mapInArrow(_pick_lines(marks, min_words), "key long, words string").write.parquet(f"{root}/texts")
     texts = spark.read.parquet(f"{root}/texts").dropDuplicates(["key"])
     pairs = (links.join(texts.select(F.col("key").alias("a"), F.col("words").alias("a_words")), "a")
              .join(texts.select(F.col("key").alias("b"), F.col("words").alias("b_words")), "b"))
@@ -329,7 +356,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_similarity:
     lines = spark.read.parquet(f"{root}/lines")
     lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("kept"), F.count("*").alias("n")).write.parquet(f"{root}/classes")
     classes = spark.read.parquet(f"{root}/classes")
-    alike = _alike(docs, classes, _candidates(lines, min_similarity, thorough), min_similarity, root)
+    alike = _alike(docs, _candidates(lines, min_similarity, thorough), min_words, min_similarity, root)
     grouped = classes.join(components(alike).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     groups = grouped.groupBy("root").agg(F.min("kept").alias("kept"), F.sum("n").alias("n")).where("n > 1")
     repeated = grouped.select("key", "root").join(groups, "root").select("key", "kept")
