@@ -29,9 +29,9 @@ NEIGHBOURS = 4
 PARTNERS = 8
 MAX_ROWS = 1 << 20
 _ROLL = 0x100000001B3
-# Word pairs of this many documents tell which pairs are common; the estimate sets how fast like lines are found, not which.
-SAMPLE = 20_000
+# Word pairs are counted by the first bits of their hash, and summed in blocks of cells.
 _CELL_BITS = 20
+_BLOCK = 1 << 12
 # A set of line keys is held as bits: SLOTS for each key, 2**MAX_SLOT_BITS at most. A bit may stand for several keys.
 SLOTS = 32
 MAX_SLOT_BITS = 30
@@ -68,21 +68,30 @@ def _line_keys(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def common_pairs(docs: DataFrame) -> np.ndarray:
-    """For each value of the first bits of a word pair's hash: about the binary logarithm of its count in a sample of `docs`."""
+    """For each value of the first bits of a word pair's hash: the binary logarithm of its count in all of `docs`, rounded down."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _CELL_BITS, np.int64)
-        for batch in tx.slices(batches):
-            hashes, line, _, _ = _words_of_lines(*tx.texts(batch.column(0)))
-            counts += np.bincount((_pair_hashes(hashes, line) >> np.uint64(64 - _CELL_BITS)).astype(np.int64), minlength=len(counts))
-        cells = np.flatnonzero(counts > 1)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
-
-    part = docs.select("text").sample(min(1.0, SAMPLE / max(docs.count(), 1)), seed=5)
-    found = part.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(1 << _CELL_BITS, np.uint8)
-    table[found["cell"].to_numpy()] = np.minimum(np.log2(found["n"].to_numpy()), 31)
-    return table
+        counts, held = np.zeros(1 << _CELL_BITS, np.int64), []
+        for batch in itertools.chain(tx.slices(batches), [None]):
+            if batch is not None:
+                hashes, line, _, _ = _words_of_lines(*tx.texts(batch.column(0)))
+                held.append((_pair_hashes(hashes, line) >> np.uint64(64 - _CELL_BITS)).astype(np.int64))
+            if held and (batch is None or len(held) == 16):
+                counts += np.bincount(np.concatenate(held), minlength=len(counts))
+                held = []
+        blocks = counts.reshape(-1, _BLOCK)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks))), pa.array([x.tobytes() for x in blocks])], ["block", "counts"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x, np.int64) for x in parts["counts"].to_pylist())
+        return pa.table({"block": parts["block"][:1], "counts": [total.tobytes()]})
+
+    columns = "block long, counts binary"
+    found = docs.select("text").mapInArrow(run, columns).groupBy("block").applyInArrow(add, columns).toArrow()
+    table = np.zeros(((1 << _CELL_BITS) // _BLOCK, _BLOCK), np.uint8)
+    for block, counts in zip(found["block"].to_pylist(), found["counts"].to_pylist()):
+        table[block] = np.minimum(np.log2(np.maximum(np.frombuffer(counts, np.int64), 1)), 31)
+    return table.ravel()
 
 
 def _rare_pairs(hashes: np.ndarray, line: np.ndarray, sizes: np.ndarray, common: np.ndarray, min_similarity: float,

@@ -1,4 +1,4 @@
-"""Passes over all documents that line deduplication makes: picking lines by their keys."""
+"""Passes over all documents that line deduplication makes: picking lines by their keys, counting word pairs."""
 
 from __future__ import annotations
 
@@ -17,3 +17,8 @@ def test_linked_lines_are_picked_by_a_scan(spark):
     text = "other words stay out of it\nOne  two three FOUR five\nshort line"
     docs = spark.createDataFrame([(text,), (None,), (text,)], "text string").coalesce(1)
     assert rows(docs.mapInArrow(line_dedup._pick_lines(marks, 5), "key long, words string")) == [(key, "one two three four five")]
+
+
+def test_word_pairs_of_every_document_are_counted(spark):
+    docs = spark.range(40_000).selectExpr("'same words' AS text")
+    assert line_dedup.common_pairs(docs).max() == 15  # 2**15 is the last power of 2 below 40,000
