@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,8 @@ STEM_BYTES = range(4, 13)
 MIN_CONTEXTS = 4
 CONTEXT_SHARE = 0.02
 ODDS = 20
+# Pairs of words that are held before they are merged with those of earlier texts.
+MAX_HELD = 1 << 17
 # Toxic texts are rarer than others, so each counts for this many in the calibration.
 TOXIC_WEIGHT = 5.0
 # ASCII letters lower-cased, digits and bytes beyond ASCII kept, all else a space.
@@ -65,19 +68,49 @@ def _features(words: list[bytes], ordinary: zstd.ZstdCompressor, toxic: zstd.Zst
     return [*shares, float(np.log1p((g >= 4).sum())), min(int(g.max()), 8) / 8, float(g.mean()) / 4]
 
 
-def _marks(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> list[bytes]:
+def _words(text: str) -> list[bytes]:
+    return text.encode().translate(_CLEAN).split()
+
+
+def _contexts(texts: Iterable[str]) -> tuple[dict[bytes, int], int]:
+    """For every word: how many different words stand before it (or none, at the start of a text); and the sum of these counts.
+
+    Pairs of words are held as pairs of numbers and merged as they come, as texts split into words take many times their size.
+    """
+    numbers = {b"": 0}
+    pairs, held, size = np.zeros(0, np.int64), [], 0
+    for text in itertools.chain(texts, [None]):
+        if text is not None:
+            row = np.array([0, *(numbers.setdefault(w, len(numbers)) for w in _words(text))], np.int64)
+            held.append(np.unique(row[1:] << 32 | row[:-1]))
+            size += len(held[-1])
+        if text is None or size > MAX_HELD:
+            pairs, held, size = np.unique(np.concatenate([pairs, *held])), [], 0
+    return dict(zip(numbers, np.bincount(pairs >> 32, minlength=len(numbers)).tolist())), len(pairs)
+
+
+def _stems(word: bytes) -> set[bytes]:
+    return {(word + b" ")[:n] for n in STEM_BYTES if n <= len(word) + 1}
+
+
+def _marks(toxic: pd.Series, ordinary: pd.Series) -> list[bytes]:
     """Words, or beginnings of words, that follow many different words in toxic texts and hardly any elsewhere, rarest first.
 
     Beginnings catch inflected forms of a word that are rare one by one. Counting the different words before them,
     not texts, keeps the ordinary words of a toxic text that was copied often from standing out.
     """
-    def contexts(texts: list[list[bytes]]) -> tuple[Counter, int]:
-        pairs = {pair for words in texts for pair in zip([b"", *words], words)}
-        return Counter(stem for _, word in pairs for stem in {(word + b" ")[:n] for n in STEM_BYTES if n <= len(word) + 1}), len(pairs)
-
-    (here, size), (there, other_size) = contexts(toxic), contexts(ordinary)
+    here, there = Counter(), Counter()
+    words, size = _contexts(toxic)
+    for word, n in words.items():
+        for stem in _stems(word):
+            here[stem] += n
     least = max(MIN_CONTEXTS, CONTEXT_SHARE * len(toxic))
-    marked = [s for s, n in here.items() if n >= least and n / size > ODDS * (there[s] + 1) / other_size]
+    here = {stem: n for stem, n in here.items() if n >= least}
+    words, other_size = _contexts(ordinary)
+    for word, n in words.items():
+        for stem in _stems(word) & here.keys():
+            there[stem] += n
+    marked = [s for s, n in here.items() if n / size > ODDS * (there[s] + 1) / other_size]
     # Of beginnings that go on from each other, the one that explains most bytes stands for all.
     chosen: dict[bytes, int] = {}
     for stem in sorted(marked, key=lambda s: (-here[s] * len(s), s)):
@@ -99,17 +132,16 @@ def train(sample: pd.DataFrame) -> ToxicityModel | None:
     The toxic one ends with what marks toxic texts, the ordinary one with as many empty bytes. Each text's windows
     are then compressed both ways, and a logistic regression sets the thresholds on what the toxic one saves.
     """
-    texts = [t.encode().translate(_CLEAN).split() for t in sample["text"]]
     labels = sample["label"].to_numpy()
-    toxic, plain = ([t for t, y in zip(texts, labels) if y == kind] for kind in (1, 0))
-    if not toxic or not plain:
+    toxic, plain = sample["text"][labels == 1], sample["text"][labels == 0]
+    if not len(toxic) or not len(plain):
         return None
-    counts = Counter(w for words in plain for w in words)
+    counts = Counter(w for text in plain for w in _words(text))
     common = _tail([w for w, _ in reversed(counts.most_common(5000))], ORDINARY_BYTES)
     marked = _tail([stem.strip() for stem in _marks(toxic, plain)], TOXIC_BYTES)
     ordinary_data, toxic_data = common + bytes(len(marked)), common + marked
     pair = _compressor(ordinary_data), _compressor(toxic_data)
-    features = np.array([_features(words, *pair) for words in texts])
+    features = np.array([_features(_words(text), *pair) for text in sample["text"]])
     weights = fit_logistic(features, labels, positive_weight=TOXIC_WEIGHT)
     return ToxicityModel(ordinary_data, toxic_data, weights)
 

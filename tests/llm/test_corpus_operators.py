@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -279,6 +280,17 @@ def test_chain_marginals_match_enumeration():
     assert total == pytest.approx(norm)
 
 
+def test_toxicity_training_holds_little_more_than_its_texts():
+    """Texts split into words take many times their size, so training must not hold all of them like that."""
+    rng = random.Random(3)
+    sample = pd.DataFrame([(" ".join(rng.choices(WORDS, k=1500)), i % 2) for i in range(120)], columns=["text", "label"])
+    tracemalloc.start()
+    assert toxicity.train(sample) is not None
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * sample["text"].str.len().sum()
+
+
 def test_classifiers_learn_held_out_texts(spark):
     bad = lambda i: prose(i).replace(" ", "%%% ") if i % 2 else prose(i)
     good = pd.DataFrame([(i, bad(i), 1 - i % 2) for i in range(400)], columns=["doc_id", "text", "label"])
