@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections import Counter
 from collections.abc import Iterator
@@ -18,15 +19,14 @@ from martflow.session import release_work_dir, table_path, work_dir
 
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Each line lists this many of its rarest word pairs. Lines are compared if they share one, or two from LONG words on, and
-# if the SimHashes of all their word pairs are this close.
-RAREST = 12
-MAX_BITS = 24
-LONG = 12
-# Up to FEW lines with a common pair are all compared, more of them with their next NEIGHBOURS by each SimHash block.
+# In a group of more than FEW lines with a common word pair, a line is first compared with its next NEIGHBOURS in two orders, then
+# with all that are not yet connected with it, in parts of PART lines.
 FEW = 16
 NEIGHBOURS = 4
-PARTNERS = 8
+PART = 4096
+WORD_BITS = 512
+# Rows that a task compares at once, at least, and from which on it cuts a group.
+PIECE = 1 << 16
 MAX_ROWS = 1 << 20
 _ROLL = 0x100000001B3
 # Word pairs are counted by the first bits of their hash, and summed in blocks of cells.
@@ -36,9 +36,17 @@ _BLOCK = 1 << 12
 SLOTS = 32
 MAX_SLOT_BITS = 30
 _BITMAP_BITS = 15  # of the bitmaps that Spark builds
-# A word pair's rank: 5 bits for how common it is, then 42 bits of its hash. The other 17 bits of a value number a line or hold its size.
+# A word pair's rank: 5 bits for how common it is, then 42 bits of its hash. Lines are ranked in blocks, numbered by the other 17 bits.
 _RANK_BITS = 47
-_SIZE_BITS = 64 - _RANK_BITS
+_LINES = 1 << (64 - _RANK_BITS)
+_NONE = np.uint64((1 << _RANK_BITS) - 1)
+# A listed word pair is held as 40 bits of its hash and 6 bits of each of the two words before and after it; its line as
+# 22 bits, each the parity of how many of its words fall to it, and its number of words, up to 1,023.
+_AROUND_BITS = 24
+_PARITY_BITS = 22
+_MAX_SIZE = 1023
+# Of the words around a pair: those that make four in a row with it.
+_RUNS = (0xFFF, 0x3FFC0, 0xFFF000)
 
 
 def _edits_allowed(words: np.ndarray | int, min_similarity: float) -> np.ndarray:
@@ -94,63 +102,97 @@ def common_pairs(docs: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def _rare_pairs(hashes: np.ndarray, line: np.ndarray, sizes: np.ndarray, common: np.ndarray, min_similarity: float,
-                rarest: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """The rarest word pairs of every line, as ranks followed by the line's size, and how many each line has; `line` counts from 0 without gaps.
+@functools.cache
+def _least_run_size(min_similarity: float) -> int:
+    """From this number of words on, lines that are alike enough have four words in a row in common, whatever the edits are."""
+    sizes = np.arange(1, 1 << 16)
+    without = sizes[sizes - 3 - 4 * _edits_allowed(sizes, min_similarity) < 1]
+    return int(without[-1]) + 1 if without[-1] < sizes[-1] else 1 << 62
 
-    An edit changes two pairs of a line at most. So lines of enough similarity differ in a known share of their
-    pairs, and if each lists one pair more than that share in the order of rank, the first pair they have in common is in both lists. With `rarest`, no line lists more than that many.
+
+def _rare_pairs(hashes: np.ndarray, line: np.ndarray, sizes: np.ndarray, common: np.ndarray, min_similarity: float) -> np.ndarray:
+    """Places of the words that begin a listed pair; `line` counts from 0 without gaps, with less than _LINES lines.
+
+    An edit changes four runs of four words at most, so of the rarest runs of a line, one more than can be lost is also in
+    each line like it. Of each such run its rarest pair is listed. A run is as rare as this pair, so both lines list it.
+    Lines that are too short for a common run list every pair.
     """
     pairs = _pair_hashes(hashes, line)
-    rank = common[(pairs >> np.uint64(64 - _CELL_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(42) | pairs & np.uint64((1 << 42) - 1)
-    wanted = np.floor(2 * (1 - min_similarity) * sizes + 1e-9).astype(np.int64) + 1
-    if rarest:
-        wanted = np.minimum(wanted, rarest)
-    ends = np.cumsum(sizes - 1)
-    lists, counts = [], []
-    for low in range(0, len(sizes), 1 << _SIZE_BITS):
-        size = sizes[low : low + (1 << _SIZE_BITS)] - 1
-        begins = np.cumsum(size) - size
-        row = np.repeat(np.arange(len(size)), size)
-        since = ends[low] - size[0]
-        values = np.sort(row.astype(np.uint64) << np.uint64(_RANK_BITS) | rank[since : since + len(row)])
-        kept = np.arange(len(row)) - begins[row] < wanted[low + row]
-        kept[1:] &= values[1:] != values[:-1]
-        lists.append(values[kept] << np.uint64(_SIZE_BITS) | np.minimum(size[row[kept]] + 1, (1 << _SIZE_BITS) - 1).astype(np.uint64))
-        counts.append(np.bincount(row[kept], minlength=len(size)))
-    return (np.concatenate(lists), np.concatenate(counts)) if lists else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-
-
-def _line_table(ids: pa.Array, data: np.ndarray, bounds: np.ndarray, common: np.ndarray, min_words: int, min_similarity: float,
-                rarest: int | None, seen: set[int]) -> pa.RecordBatch:
-    """Every line of at least `min_words` words with its key, SimHash and rarest word pairs.
-
-    A-Z case and spacing do not count. Lines whose key is in `seen` list no pairs again; new keys are added to it.
-    """
+    rank = np.full(len(hashes) + 3, _NONE)
+    rank[np.flatnonzero(line[1:] == line[:-1])] = common[(pairs >> np.uint64(64 - _CELL_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(42) | pairs & np.uint64((1 << 42) - 1)
+    short = sizes < _least_run_size(min_similarity)
+    starts = np.flatnonzero(line[3:] == line[:-3])
+    starts = starts[~short[line[starts]]]
+    listed = (rank[:-3] != _NONE) & short[line]
+    if len(starts):
+        runs = np.minimum(np.minimum(rank[starts], rank[starts + 1]), rank[starts + 2])
+        owner = line[starts]
+        values = np.sort(owner.astype(np.uint64) << np.uint64(_RANK_BITS) | runs)
+        counts = np.bincount(owner, minlength=len(sizes))
+        last = np.cumsum(counts) - counts + np.minimum(np.floor(4 * (1 - min_similarity) * sizes + 1e-9).astype(np.int64) + 1, counts) - 1
+        kept = runs <= (values[np.maximum(last, 0)] & _NONE)[owner]
+        starts, runs = starts[kept], runs[kept]
+        for k in range(3):
+            listed[starts[rank[starts + k] == runs] + k] = True
+    return np.flatnonzero(listed)
+
+
+def _long_lines(data: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """Hash and line of the words, then size, key, text number and number within the text of the lines of at least `min_words` words."""
     hashes, line, owner, number = _words_of_lines(data, bounds)
     sizes = np.bincount(line, minlength=len(owner))
     lines = np.flatnonzero(sizes >= min_words)
-    kept = sizes[line] >= min_words
-    hashes, line, sizes = hashes[kept], line[kept], sizes[lines]
-    if not len(lines):
-        return pa.RecordBatch.from_pylist([], LINES)
-    keys = _line_keys(hashes, sizes)
-    fresh = np.zeros(len(keys), bool)
-    values, at = np.unique(keys, return_index=True)
-    fresh[at] = [k not in seen for k in values.tolist()]
-    seen.update(values.tolist())
-    kept = np.repeat(fresh, sizes)
-    counts, prints = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.uint64)
-    pairs, counts[fresh] = _rare_pairs(hashes[kept], line[kept], sizes[fresh], common, min_similarity, rarest)
-    lengths = sizes[fresh] - 1
-    prints[fresh] = tx.majority_bits(_pair_hashes(hashes[kept], line[kept]), np.cumsum(lengths) - lengths)
-    offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-    return pa.RecordBatch.from_arrays(
-        [ids.cast(pa.int64()).take(pa.array(owner[lines])), pa.array(number[lines].astype(np.int32)), pa.array(keys.view(np.int64)),
-         pa.array(prints.view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(pairs.view(np.int64)))], schema=LINES)
-
-
-LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("key", pa.int64()), ("print", pa.int64()), ("pairs", pa.list_(pa.int64()))])
+    hashes, sizes = hashes[sizes[line] >= min_words], sizes[lines]
+    keys = _line_keys(hashes, sizes) if len(lines) else np.zeros(0, np.uint64)
+    return hashes, np.repeat(np.arange(len(sizes)), sizes), sizes, keys, owner[lines], number[lines]
+
+
+def _keys_of_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, line, key) of every line of at least `min_words` words. A-Z case and spacing do not count."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.slices(batches):
+            *_, keys, owner, number = _long_lines(*tx.texts(batch.column(1)), min_words)
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()).take(pa.array(owner)), pa.array(number.astype(np.int32)),
+                                              pa.array(keys.view(np.int64))], ["doc_id", "line", "key"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line int, key long")
+
+
+def _listed_pairs(docs: DataFrame, common: np.ndarray, min_words: int, min_similarity: float) -> DataFrame:
+    """(pair, key, facts) of every listed word pair with the words around it, its line, and the line's parities and size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in tx.slices(batches):
+            hashes, line, sizes, keys, _, _ = _long_lines(*tx.texts(batch.column(0)), min_words)
+            values, at = np.unique(keys, return_index=True)
+            at = np.sort(at[[k not in seen for k in values.tolist()]]) if len(at) else at
+            seen.update(values.tolist())
+            fresh = np.zeros(len(keys), bool)
+            fresh[at] = True
+            hashes, sizes, keys = hashes[fresh[line]], sizes[fresh], keys[fresh]
+            ends = np.cumsum(sizes)
+            for low in range(0, len(sizes), _LINES - 1):
+                part = slice(low, low + _LINES - 1)
+                first = ends[low] - sizes[low]
+                yield _pair_rows(hashes[first : ends[part][-1]], sizes[part], keys[part], common, min_similarity)
+
+    return docs.select("text").mapInArrow(run, "pair long, key long, facts int")
+
+
+def _pair_rows(hashes: np.ndarray, sizes: np.ndarray, keys: np.ndarray, common: np.ndarray, min_similarity: float) -> pa.RecordBatch:
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    at = _rare_pairs(hashes, line, sizes, common, min_similarity)
+    owner = line[at]
+    pair = tx.mix(hashes[at] * np.uint64(_ROLL) + hashes[at + 1]) >> np.uint64(_AROUND_BITS)
+    for step in (-2, -1, 2, 3):
+        other = np.clip(at + step, 0, len(hashes) - 1)
+        pair = pair << np.uint64(6) | np.where(line[other] == owner, hashes[other] >> np.uint64(58), np.uint64(0))
+    parity = np.bitwise_xor.reduceat(np.uint32(1) << ((hashes >> np.uint64(20)) % np.uint64(_PARITY_BITS)).astype(np.uint32), np.cumsum(sizes) - sizes)
+    facts = parity << np.uint32(10) | np.minimum(sizes, _MAX_SIZE).astype(np.uint32)
+    return pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(keys[owner].view(np.int64)), pa.array(facts[owner].view(np.int32))],
+                                      ["pair", "key", "facts"])
 
 
 def word_edits(a: list[str], b: list[str]) -> int:
@@ -245,128 +287,188 @@ def _verified(pairs: DataFrame, min_similarity: float) -> DataFrame:
     return pairs.select("a", "b", "a_words", "b_words").mapInArrow(run, "a long, b long")
 
 
-def _group_links(pair: np.ndarray, size: np.ndarray, key: np.ndarray, prints: np.ndarray, min_similarity: float,
-                 thorough: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(a, b, bits): keys of lines that share a word pair and may be alike, and how many SimHash bits tell them apart.
+def _compare(order: np.ndarray, most: int, group: np.ndarray, pair: np.ndarray, key: np.ndarray, facts: np.ndarray, min_similarity: float,
+             root: np.ndarray | None = None, words: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(a, b): keys of lines of one group, up to `most` places apart in `order`, that may be alike; with `root`, only of different roots.
 
-    Long lines have 100 added to their bits.
+    `words` holds the bits of `_word_parities` for each line.
 
-    Rows come sorted by pair. Groups of up to FEW lines, and with `thorough` all groups, compare every two lines.
-    In larger ones the SimHashes are sorted with each of their blocks in front, and neighbours are compared.
+    Nothing is lost here: lines that are alike have similar sizes, few words of odd number that the other has not, and
+    unless they are short, four words in a row in common.
     """
-    new = np.ones(len(pair), bool)
-    new[1:] = pair[1:] != pair[:-1]
-    group = np.cumsum(new) - 1
-    counts = np.bincount(group)[group]
-    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def compare(rows: np.ndarray, most: int) -> None:
-        left = np.arange(len(rows))
-        for gap in range(1, most + 1):
-            left = left[left + gap < len(rows)]
-            left = left[group[rows[left]] == group[rows[left + gap]]]
-            if not len(left):
-                return
-            a, b = rows[left], rows[left + gap]
-            bits = np.bitwise_count(prints[a] ^ prints[b])
-            near = np.abs(size[a] - size[b]) <= _edits_allowed(np.maximum(size[a], size[b]), min_similarity)
-            if not thorough:
-                near &= bits <= MAX_BITS
-            long = 100 * (np.minimum(size[a], size[b]) >= LONG)
-            found.append((key[a[near]], key[b[near]], (bits + long)[near]))
-
-    compare(np.flatnonzero((counts > 1) & (thorough | (counts <= FEW))), len(pair) if thorough else FEW)
-    large = np.flatnonzero(counts > FEW) if not thorough else np.zeros(0, np.int64)
-    for block in range(0, 64, 16):
-        turned = prints[large] << np.uint64(block) | prints[large] >> np.uint64((64 - block) % 64)
-        compare(large[np.lexsort((turned, group[large]))], NEIGHBOURS)
-    return tuple(np.concatenate(column) for column in zip(*found)) if found else (key[:0], key[:0], np.zeros(0, np.uint8))
-
-
-def _candidates(lines: DataFrame, min_similarity: float, thorough: bool) -> DataFrame:
-    """(a, b): pairs of different lines to verify.
-
-    Each line is verified against the PARTNERS that share most listed word pairs (then SimHash bits) with it, and the one
-    with the smallest key, among those it may be like, which connects groups of any size by links in proportion to their lines;
-    with `thorough`, against all.
+    size, parity, run_size = facts & _MAX_SIZE, facts.view(np.uint32) >> np.uint32(10), _least_run_size(min_similarity)
+    order = order[np.bincount(group[order], minlength=1)[group[order]] > 1]
+    left, a, b = np.arange(len(order)), [key[:0]], [key[:0]]
+    for gap in range(1, most + 1):
+        left = left[left + gap < len(order)]
+        left = left[group[order[left]] == group[order[left + gap]]]
+        if not len(left):
+            break
+        x, y = order[left], order[left + gap]
+        around = pair[x] ^ pair[y]
+        near = np.maximum(size[x], size[y]) < run_size
+        for run in _RUNS:
+            near |= around & run == 0
+        near &= key[x] != key[y]
+        if root is not None:
+            near &= root[x] != root[y]
+        x, y = x[near], y[near]
+        edits = _edits_allowed(np.maximum(size[x], size[y]), min_similarity)
+        near = (np.abs(size[x] - size[y]) <= edits) & (np.bitwise_count(parity[x] ^ parity[y]) <= 2 * edits)
+        x, y = x[near], y[near]
+        if words is not None:
+            near = np.bitwise_count(words[x] ^ words[y]).sum(axis=1) <= 2 * edits[near]
+            x, y = x[near], y[near]
+        a.append(key[x])
+        b.append(key[y])
+    a, b = np.concatenate(a), np.concatenate(b)
+    return np.minimum(a, b), np.maximum(a, b)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], groups: int, most: int | None = None) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+    """Columns of sorted rows in pieces that end with a group, the group of each row, and whether it was cut, which happens from `most` rows on.
+
+    The first `groups` columns tell groups apart, the last of them without the words around a pair.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 3
-        for batch in itertools.chain(batches, [None]):
-            if batch is not None:
-                held = [np.append(h, batch.column(k).to_numpy()) for k, h in enumerate(held)]
-            value, key, prints = held
-            if not len(value):
+    held, more, cut = None, [], None
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            more.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            if sum(len(columns[0]) for columns in more) < PIECE:
                 continue
-            pair = value >> _SIZE_BITS
-            # The last group may go on in the next batch; it is only cut where it outgrows a task's memory.
-            done = np.searchsorted(pair, pair[-1]) if batch is not None and (thorough or len(value) < MAX_ROWS) else len(value)
+        held = [np.concatenate(parts) for parts in zip(*([held] if held else []), *more)]
+        more = []
+        if not held or not len(held[0]):
+            continue
+        names = np.stack([*held[: groups - 1], held[groups - 1] >> _AROUND_BITS])
+        new = np.ones(names.shape[1], bool)
+        new[1:] = (names[:, 1:] != names[:, :-1]).any(axis=0)
+        starts = np.flatnonzero(new)
+        whole = batch is None or most is not None and starts[-1] == 0 and len(new) >= most
+        done = len(new) if whole else starts[-1]
+        if done:
+            yield [h[:done] for h in held], np.cumsum(new[:done]) - 1, (names[:, :done] == cut).all(axis=0) if cut is not None else np.zeros(done, bool)
+            cut = names[:, done - 1 : done] if whole else cut
             held = [h[done:] for h in held]
-            fresh = np.ones(done, bool)
-            fresh[1:] = (value[1:done] != value[: done - 1]) | (key[1:done] != key[: done - 1])
-            at = np.flatnonzero(fresh)
-            a, b, bits = _group_links(pair[at], value[at] & ((1 << _SIZE_BITS) - 1), key[at], prints[at].view(np.uint64), min_similarity, thorough)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(bits.astype(np.int32))], ["a", "b", "bits"])
-
-    listed = lines.select(F.explode("pairs").alias("value"), "key", "print")
-    links = (listed.repartition(F.shiftright("value", _SIZE_BITS)).sortWithinPartitions("value", "key")
-             .mapInArrow(run, "a long, b long, bits int"))
-    if thorough:
-        return links.select("a", "b").distinct()
-    shared = links.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("bits").alias("bits")).where("n > 1 OR bits < 100")
-    sides = shared.select(F.explode(F.array(F.struct((-F.col("n")).alias("n"), "bits", "a", "b"),
-                                            F.struct((-F.col("n")).alias("n"), "bits", F.col("b").alias("a"), F.col("a").alias("b")))).alias("l"))
-    # A line has few partners in each of its lists, so these arrays are short.
-    chosen = sides.groupBy("l.a").agg(F.slice(F.array_sort(F.collect_list(F.struct("l.n", "l.bits", "l.b"))), 1, PARTNERS).alias("near"), F.min("l.b").alias("least"))
-    return (chosen.select("a", F.explode(F.array_append(F.col("near.b"), F.col("least"))).alias("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
-def _alike(docs: DataFrame, links: DataFrame, min_words: int, min_similarity: float, root: str) -> DataFrame:
-    """The links (a, b) whose lines, read from `docs`, are alike enough.
-
-    Whole documents are only scanned here, never shuffled, however many of them hold a linked line.
+
+
+def _first_links(listed: DataFrame, min_similarity: float, thorough: bool) -> DataFrame:
+    """(a, b, pair, facts): lines (a, b) that may be alike, and without b the lines of groups that were not compared in full."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, group, cut in _whole_groups(batches, 1, None if thorough else MAX_ROWS):
+            fresh = np.ones(len(group), bool)  # several tasks may have listed a line
+            fresh[1:] = (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1])
+            pair, key, facts, group, cut = (column[fresh] for column in (*rows, group, cut))
+            large = (np.bincount(group)[group] > FEW) | cut if not thorough else np.zeros(len(key), bool)
+            rows = group, pair, key, facts, min_similarity
+            links = [_compare(np.flatnonzero(~large), len(key), *rows)]
+            at = np.flatnonzero(large)
+            around, parity = pair[at] & ((1 << _AROUND_BITS) - 1), facts[at] >> 10
+            for order in (key[at], parity, around, group[at]), (key[at], around, parity, group[at]):
+                links.append(_compare(at[np.lexsort(order)], NEIGHBOURS, *rows))
+            a, b = (np.concatenate(side) for side in zip(*links))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.int32())], ["a", "b", "pair", "facts"])
+            yield pa.RecordBatch.from_arrays([pa.array(key[at]), pa.nulls(len(at), pa.int64()), pa.array(pair[at]), pa.array(facts[at])], ["a", "b", "pair", "facts"])
+
+    return (listed.repartition(F.shiftright("pair", _AROUND_BITS)).sortWithinPartitions("pair", "key")
+            .mapInArrow(run, "a long, b long, pair long, facts int"))
+
+
+def _other_links(rest: DataFrame, roots: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """(a, b): lines that may be alike among the lines `rest` of large groups, but for those that `roots` connects already.
+
+    Every two parts of a group are compared, so no task holds more than a few parts, however large the group is.
     """
-    spark = docs.sparkSession
-    links.write.parquet(f"{root}/links")
-    links = spark.read.parquet(f"{root}/links")
-    marks = _marks(links.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    docs.select("text").mapInArrow(_pick_lines(marks, min_words), "key long, words string").write.parquet(f"{root}/texts")
-    texts = spark.read.parquet(f"{root}/texts").dropDuplicates(["key"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, _, pair, key, facts, root, words), group, _ in _whole_groups(batches, 3):
+            bits = np.frombuffer(b"".join(words), np.uint64).reshape(len(words), -1)
+            a, b = _compare(np.arange(len(key)), len(key), group, pair, key, facts, min_similarity, root, bits)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    name = F.shiftright("pair", _AROUND_BITS)
+    rows = (rest.select("pair", F.col("a").alias("key"), "facts").join(roots.withColumnRenamed("node", "key"), "key", "left")
+            .withColumn("root", F.coalesce("root", "key")).withColumn("name", name))
+    groups = rows.groupBy("name").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    parts = F.ceil(F.col("n") / PART).cast("long")
+    dealt = (rows.join(groups.select("name", "n"), "name").join(_word_parities(texts), "key")
+             .withColumn("part", F.pmod(F.xxhash64("key"), parts))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+             .select(F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"), "pair", "key", "facts", "root", "words"))
+    return (dealt.repartition("lo", "hi", name).sortWithinPartitions("lo", "hi", "pair").mapInArrow(run, "a long, b long").distinct())
+
+
+def _word_parities(texts: DataFrame) -> DataFrame:
+    """(key, words): for each line WORD_BITS bits, each the parity of how many of its words fall to it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.slices(batches, "words", 1 << 16):
+            data, bounds = tx.texts(batch.column(1))
+            first, last, line = tx.words(data, bounds)
+            bit = (tx.hashes(data, first, last) % np.uint64(WORD_BITS)).astype(np.int64)
+            odd = np.bincount(line * WORD_BITS + bit, minlength=batch.num_rows * WORD_BITS) & 1
+            bits = np.packbits(odd.astype(np.uint8).reshape(-1, WORD_BITS), axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in bits])], ["key", "words"])
+
+    return texts.select("key", "words").mapInArrow(run, "key long, words binary")
+
+
+def _texts_of(docs: DataFrame, keys: DataFrame, min_words: int, path: str) -> DataFrame:
+    """(key, words) of the lines with a key in column `key` of `keys`, and of a few others.
+
+    Whole documents are only scanned here, never shuffled, however many of them hold such a line.
+    """
+    docs.select("text").mapInArrow(_pick_lines(_marks(keys), min_words), "key long, words string").write.parquet(path)
+    return docs.sparkSession.read.parquet(path).dropDuplicates(["key"])
+
+
+def _alike(links: DataFrame, texts: DataFrame, min_similarity: float, path: str) -> DataFrame:
+    """The links (a, b) whose lines are alike enough."""
     pairs = (links.join(texts.select(F.col("key").alias("a"), F.col("words").alias("a_words")), "a")
              .join(texts.select(F.col("key").alias("b"), F.col("words").alias("b_words")), "b"))
-    _verified(pairs, min_similarity).write.parquet(f"{root}/alike")
-    return spark.read.parquet(f"{root}/alike")
+    _verified(pairs, min_similarity).write.parquet(path)
+    return links.sparkSession.read.parquet(path)
+
+
+def _line_groups(docs: DataFrame, min_words: int, min_similarity: float, thorough: bool, root: str) -> DataFrame:
+    """(node, root): keys of the lines that are connected by likeness with one of a smaller key, and the smallest."""
+    spark = docs.sparkSession
+    listed = _listed_pairs(docs, common_pairs(docs), min_words, min_similarity)
+    _first_links(listed, min_similarity, thorough).write.parquet(f"{root}/compared")
+    compared = spark.read.parquet(f"{root}/compared")
+    compared.where("b IS NOT NULL").select("a", "b").distinct().write.parquet(f"{root}/links")
+    links, rest = spark.read.parquet(f"{root}/links"), compared.where("b IS NULL")
+    keys = links.select(F.explode(F.array("a", "b")).alias("key")).union(rest.select("a")).distinct()
+    texts = _texts_of(docs, keys, min_words, f"{root}/texts")
+    roots = components(_alike(links, texts, min_similarity, f"{root}/alike"))
+    if rest.isEmpty():
+        return roots
+    others = _alike(_other_links(rest, roots, texts, min_similarity), texts, min_similarity, f"{root}/others")
+    return components(roots.toDF("a", "b").union(others))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_similarity: float = MIN_SIMILARITY, thorough: bool = False) -> DataFrame:
     """(doc_id, lines): numbers of the lines of each document that repeat a line kept elsewhere or above.
 
     Lines of fewer than `min_words` words always stay. Equal lines (but for A-Z case and spacing) form one class.
-    Two classes are linked if at least `min_similarity` of their words agree in order. Candidates share one of their
-    RAREST rarest word pairs and most bits of their SimHashes; this finds over nine tenths of the like lines. With
-    `thorough` enough pairs are listed and compared to find all of them, at several times the cost. Of every connected
-    group the occurrence with the smallest doc_id, then line, stays. Documents without such lines have no row.
+    Two classes are linked if at least `min_similarity` of their words agree in order. Every such link counts, directly
+    or over other links. Of every connected group the occurrence with the smallest doc_id, then line, stays. Documents
+    without such lines have no row.
+
+    Lines that share a word pair with many others are compared in two steps, so that large groups of near copies are not
+    compared pair by pair. With `thorough` there is one step, which suits small corpora.
     """
     if min_words - 2 < int(2 * (1 - min_similarity) * min_words + 1e-9):
         raise ValueError(f"lines of {min_words} words can be {min_similarity} alike without a common word pair")
     spark = docs.sparkSession
     root, out = work_dir(spark, "line_dedup"), work_dir(spark, "repeated_lines")
-    common = common_pairs(docs)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in tx.slices(batches):
-            yield _line_table(batch.column(0), *tx.texts(batch.column(1)), common, min_words, min_similarity, None if thorough else RAREST, seen)
-
-    columns = "doc_id long, line int, key long, print long, pairs array<long>"
-    docs.select("doc_id", "text").mapInArrow(scan, columns).write.parquet(f"{root}/lines")
+    _keys_of_lines(docs, min_words).write.parquet(f"{root}/lines")
     lines = spark.read.parquet(f"{root}/lines")
     lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("kept"), F.count("*").alias("n")).write.parquet(f"{root}/classes")
     classes = spark.read.parquet(f"{root}/classes")
-    alike = _alike(docs, _candidates(lines, min_similarity, thorough), min_words, min_similarity, root)
-    grouped = classes.join(components(alike).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    roots = _line_groups(docs, min_words, min_similarity, thorough, root)
+    grouped = classes.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     groups = grouped.groupBy("root").agg(F.min("kept").alias("kept"), F.sum("n").alias("n")).where("n > 1")
     repeated = grouped.select("key", "root").join(groups, "root").select("key", "kept")
     (lines.select("doc_id", "line", "key").join(repeated, "key").where("NOT (doc_id <=> kept.doc_id AND line = kept.line)")

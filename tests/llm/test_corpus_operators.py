@@ -114,6 +114,13 @@ def test_table_rows_are_compared_with_all_others(spark):
     check_against_all_pairs(spark, [f"| {rng.randrange(6)} | {rng.choice(WORDS[:5])} | {rng.choice(WORDS[:5])} | {rng.choice(WORDS[:3])} |".split() for _ in range(60)])
 
 
+def test_edits_with_rare_words_hide_no_line_among_many(spark):
+    """Copies with every fifth word replaced by a new one; all lines begin alike, so they share word pairs."""
+    rng = random.Random(6)
+    lines = [[*WORDS[:4], *rng.choices(WORDS, k=41)] for _ in range(30)]
+    check_against_all_pairs(spark, lines + [[f"new{k}x{at}" if at % 5 == 4 else w for at, w in enumerate(x)] for k, x in enumerate(lines)])
+
+
 def check_against_all_pairs(spark, lines: list[list[str]]) -> None:
     """Each line is a document; of every group linked by similarity 0.8 the first must stay."""
     root = list(range(len(lines)))
@@ -127,7 +134,7 @@ def check_against_all_pairs(spark, lines: list[list[str]]) -> None:
     repeats = {k for k, r in enumerate(root) if r != k}
     assert found == repeats
     fast = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
-    assert fast <= repeats and len(fast) >= 0.9 * len(repeats)
+    assert fast == repeats
 
 
 def test_leaks_are_found_in_any_order(spark):
