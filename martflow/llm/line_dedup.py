@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from martflow.llm import text as tx
 from martflow.llm.graph import components
 from martflow.llm.joins import small_side
-from martflow.session import release_work_dir, table_path, work_dir
+from martflow.session import release_work_dir, shuffles_released, table_path, work_dir
 
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
-# In a group of more than FEW lines with a common word pair, a line is first compared with its next NEIGHBOURS in two orders, then
-# with all that are not yet connected with it, in parts of PART lines.
+# More than FEW lines with a common word pair are split by the words around it. In a group that is still larger, a line is first
+# compared with its next NEIGHBOURS in two orders, then with all that are not yet connected with it, in parts of PART lines.
 FEW = 16
 NEIGHBOURS = 4
 PART = 4096
@@ -110,27 +110,44 @@ def _least_run_size(min_similarity: float) -> int:
     return int(without[-1]) + 1 if without[-1] < sizes[-1] else 1 << 62
 
 
+def _near_short(sizes: np.ndarray, min_similarity: float) -> np.ndarray:
+    """Lines that are too short for a common run, or can be like such a line."""
+    return min_similarity * sizes < _least_run_size(min_similarity) - 1 + 1e-9
+
+
+def _rarest(ranks: np.ndarray, line: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which ranks are among the lowest of their line, of which `wanted` has the number, or equal to one of these."""
+    values = np.sort(line.astype(np.uint64) << np.uint64(_RANK_BITS) | ranks)
+    counts = np.bincount(line, minlength=len(wanted))
+    last = np.cumsum(counts) - counts + np.minimum(wanted, counts) - 1
+    return ranks <= (values[np.maximum(last, 0)] & _NONE)[line]
+
+
 def _rare_pairs(hashes: np.ndarray, line: np.ndarray, sizes: np.ndarray, common: np.ndarray, min_similarity: float) -> np.ndarray:
     """Places of the words that begin a listed pair; `line` counts from 0 without gaps, with less than _LINES lines.
 
     An edit changes four runs of four words at most, so of the rarest runs of a line, one more than can be lost is also in
     each line like it. Of each such run its rarest pair is listed. A run is as rare as this pair, so both lines list it.
-    Lines that are too short for a common run list every pair.
+    Lines that are too short for a common run, and those that can be like them, list their rarest pairs in the same way: an
+    edit changes two pairs at most.
     """
     pairs = _pair_hashes(hashes, line)
     rank = np.full(len(hashes) + 3, _NONE)
-    rank[np.flatnonzero(line[1:] == line[:-1])] = common[(pairs >> np.uint64(64 - _CELL_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(42) | pairs & np.uint64((1 << 42) - 1)
-    short = sizes < _least_run_size(min_similarity)
+    begins = np.flatnonzero(line[1:] == line[:-1])
+    rank[begins] = common[(pairs >> np.uint64(64 - _CELL_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(42) | pairs & np.uint64((1 << 42) - 1)
+    listed = np.zeros(len(hashes), bool)
+
+    def lost(run: int) -> np.ndarray:
+        return np.floor(run * (1 - min_similarity) * sizes + 1e-9).astype(np.int64)
+
+    begins = begins[_near_short(sizes, min_similarity)[line[begins]]]
+    if len(begins):
+        listed[begins[_rarest(rank[begins], line[begins], lost(2) + 1)]] = True
     starts = np.flatnonzero(line[3:] == line[:-3])
-    starts = starts[~short[line[starts]]]
-    listed = (rank[:-3] != _NONE) & short[line]
+    starts = starts[sizes[line[starts]] >= _least_run_size(min_similarity)]
     if len(starts):
         runs = np.minimum(np.minimum(rank[starts], rank[starts + 1]), rank[starts + 2])
-        owner = line[starts]
-        values = np.sort(owner.astype(np.uint64) << np.uint64(_RANK_BITS) | runs)
-        counts = np.bincount(owner, minlength=len(sizes))
-        last = np.cumsum(counts) - counts + np.minimum(np.floor(4 * (1 - min_similarity) * sizes + 1e-9).astype(np.int64) + 1, counts) - 1
-        kept = runs <= (values[np.maximum(last, 0)] & _NONE)[owner]
+        kept = _rarest(runs, line[starts], lost(4) + 1)
         starts, runs = starts[kept], runs[kept]
         for k in range(3):
             listed[starts[rank[starts + k] == runs] + k] = True
@@ -294,7 +311,7 @@ def _compare(order: np.ndarray, most: int, group: np.ndarray, pair: np.ndarray,
     `words` holds the bits of `_word_parities` for each line.
 
     Nothing is lost here: lines that are alike have similar sizes, few words of odd number that the other has not, and
-    unless they are short, four words in a row in common.
+    unless one is short, four words in a row in common.
     """
     size, parity, run_size = facts & _MAX_SIZE, facts.view(np.uint32) >> np.uint32(10), _least_run_size(min_similarity)
     order = order[np.bincount(group[order], minlength=1)[group[order]] > 1]
@@ -306,7 +323,7 @@ def _compare(order: np.ndarray, most: int, group: np.ndarray, pair: np.ndarray,
             break
         x, y = order[left], order[left + gap]
         around = pair[x] ^ pair[y]
-        near = np.maximum(size[x], size[y]) < run_size
+        near = np.minimum(size[x], size[y]) < run_size
         for run in _RUNS:
             near |= around & run == 0
         near &= key[x] != key[y]
@@ -352,8 +369,28 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], groups: int, most: int | No
             held = [h[done:] for h in held]
 
 
+def _by_run(pair: np.ndarray, size: np.ndarray, min_similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, runs): lines with a common word pair, split by each run of four words around it; short lines are not split."""
+    for kind, mask in enumerate((0, *_RUNS)):
+        rows = np.flatnonzero(size >= _least_run_size(min_similarity) if mask else _near_short(size, min_similarity))
+        yield rows, kind << _AROUND_BITS | pair[rows] & mask
+
+
+def _held(part: np.ndarray, splits: list[np.ndarray]) -> np.ndarray:
+    """Whether all rows of a row's part are together in one part of another split as well; there, -1 stands for no part."""
+    held = np.zeros(len(part), bool)
+    if len(part):
+        order = np.argsort(part, kind="stable")
+        starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        for split in splits:
+            low, high = (f.reduceat(split[order], starts) for f in (np.minimum, np.maximum))
+            held |= ((low == high) & (low >= 0))[part]
+    return held
+
+
 def _first_links(listed: DataFrame, min_similarity: float, thorough: bool) -> DataFrame:
-    """(a, b, pair, facts): lines (a, b) that may be alike, and without b the lines of groups that were not compared in full."""
+    """(a, b, pair, run, facts): lines (a, b) that may be alike, and without b the lines of groups that were not compared in full."""
+    names = ["a", "b", "pair", "run", "facts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, group, cut in _whole_groups(batches, 1, None if thorough else MAX_ROWS):
@@ -361,18 +398,31 @@ def _first_links(listed: DataFrame, min_similarity: float, thorough: bool) -> Da
             fresh[1:] = (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1])
             pair, key, facts, group, cut = (column[fresh] for column in (*rows, group, cut))
             large = (np.bincount(group)[group] > FEW) | cut if not thorough else np.zeros(len(key), bool)
-            rows = group, pair, key, facts, min_similarity
-            links = [_compare(np.flatnonzero(~large), len(key), *rows)]
-            at = np.flatnonzero(large)
-            around, parity = pair[at] & ((1 << _AROUND_BITS) - 1), facts[at] >> 10
-            for order in (key[at], parity, around, group[at]), (key[at], around, parity, group[at]):
-                links.append(_compare(at[np.lexsort(order)], NEIGHBOURS, *rows))
-            a, b = (np.concatenate(side) for side in zip(*links))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.int32())], ["a", "b", "pair", "facts"])
-            yield pa.RecordBatch.from_arrays([pa.array(key[at]), pa.nulls(len(at), pa.int64()), pa.array(pair[at]), pa.array(facts[at])], ["a", "b", "pair", "facts"])
+            links = [_compare(np.flatnonzero(~large), len(key), group, pair, key, facts, min_similarity)]
+            at, splits = np.flatnonzero(large), []
+            for some, runs in _by_run(pair[at], facts[at] & _MAX_SIZE, min_similarity):
+                some = at[some]
+                _, part, counts = np.unique(group[some] << 32 | runs, return_inverse=True, return_counts=True)
+                within = np.full(len(key), -1)
+                within[some] = part
+                fresh = ~_held(part, [earlier[some] for earlier in splits]) | cut[some]
+                splits.append(within)
+                some, runs, part = some[fresh], runs[fresh], part[fresh]
+                many = (counts[part] > FEW) | cut[some]
+                few = some[~many]
+                links.append(_compare(few[np.argsort(within[few], kind="stable")], FEW, within, pair, key, facts, min_similarity))
+                some, runs = some[many], runs[many]
+                around, parity = pair[some] & ((1 << _AROUND_BITS) - 1), facts[some] >> 10
+                for order in (key[some], parity, around, within[some]), (key[some], around, parity, within[some]):
+                    links.append(_compare(some[np.lexsort(order)], NEIGHBOURS, within, pair, key, facts, min_similarity))
+                yield pa.RecordBatch.from_arrays([pa.array(key[some]), pa.nulls(len(some), pa.int64()), pa.array(pair[some]),
+                                                  pa.array(runs.astype(np.int32)), pa.array(facts[some])], names)
+            a, b = np.unique(np.stack([np.concatenate(side) for side in zip(*links)]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.int32()),
+                                              pa.nulls(len(a), pa.int32())], names)
 
     return (listed.repartition(F.shiftright("pair", _AROUND_BITS)).sortWithinPartitions("pair", "key")
-            .mapInArrow(run, "a long, b long, pair long, facts int"))
+            .mapInArrow(run, "a long, b long, pair long, run int, facts int"))
 
 
 def _other_links(rest: DataFrame, roots: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -382,21 +432,21 @@ def _other_links(rest: DataFrame, roots: DataFrame, texts: DataFrame, min_simila
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, _, pair, key, facts, root, words), group, _ in _whole_groups(batches, 3):
+        for (_, _, _, pair, key, facts, root, words), group, _ in _whole_groups(batches, 4):
             bits = np.frombuffer(b"".join(words), np.uint64).reshape(len(words), -1)
             a, b = _compare(np.arange(len(key)), len(key), group, pair, key, facts, min_similarity, root, bits)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     name = F.shiftright("pair", _AROUND_BITS)
-    rows = (rest.select("pair", F.col("a").alias("key"), "facts").join(roots.withColumnRenamed("node", "key"), "key", "left")
+    rows = (rest.select("pair", "run", F.col("a").alias("key"), "facts").join(roots.withColumnRenamed("node", "key"), "key", "left")
             .withColumn("root", F.coalesce("root", "key")).withColumn("name", name))
-    groups = rows.groupBy("name").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    groups = rows.groupBy("name", "run").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     parts = F.ceil(F.col("n") / PART).cast("long")
-    dealt = (rows.join(groups.select("name", "n"), "name").join(_word_parities(texts), "key")
+    dealt = (rows.join(groups.select("name", "run", "n"), ["name", "run"]).join(_word_parities(texts), "key")
              .withColumn("part", F.pmod(F.xxhash64("key"), parts))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-             .select(F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"), "pair", "key", "facts", "root", "words"))
-    return (dealt.repartition("lo", "hi", name).sortWithinPartitions("lo", "hi", "pair").mapInArrow(run, "a long, b long").distinct())
+             .select(F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"), "run", "pair", "key", "facts", "root", "words"))
+    return (dealt.repartition("lo", "hi", "run", name).sortWithinPartitions("lo", "hi", "run", "pair").mapInArrow(run, "a long, b long").distinct())
 
 
 def _word_parities(texts: DataFrame) -> DataFrame:
@@ -463,6 +513,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_similarity:
         raise ValueError(f"lines of {min_words} words can be {min_similarity} alike without a common word pair")
     spark = docs.sparkSession
     root, out = work_dir(spark, "line_dedup"), work_dir(spark, "repeated_lines")
+    with shuffles_released(spark):
+        _write_repeats(docs, min_words, min_similarity, thorough, root, out)
+    release_work_dir(spark, root)
+    return spark.read.parquet(out)
+
+
+def _write_repeats(docs: DataFrame, min_words: int, min_similarity: float, thorough: bool, root: str, out: str) -> None:
+    spark = docs.sparkSession
     _keys_of_lines(docs, min_words).write.parquet(f"{root}/lines")
     lines = spark.read.parquet(f"{root}/lines")
     lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("kept"), F.count("*").alias("n")).write.parquet(f"{root}/classes")
@@ -473,8 +531,6 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_similarity:
     repeated = grouped.select("key", "root").join(groups, "root").select("key", "kept")
     (lines.select("doc_id", "line", "key").join(repeated, "key").where("NOT (doc_id <=> kept.doc_id AND line = kept.line)")
      .groupBy("doc_id").agg(F.collect_set("line").alias("lines")).write.parquet(out))
-    release_work_dir(spark, root)
-    return spark.read.parquet(out)
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_similarity: float = MIN_SIMILARITY,

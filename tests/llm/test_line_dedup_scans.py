@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from martflow.llm import line_dedup
 from martflow.llm import text as tx
@@ -22,3 +23,22 @@ def test_linked_lines_are_picked_by_a_scan(spark):
 def test_word_pairs_of_every_document_are_counted(spark):
     docs = spark.range(40_000).selectExpr("'same words' AS text")
     assert line_dedup.common_pairs(docs).max() == 15  # 2**15 is the last power of 2 below 40,000
+
+
+def test_lines_with_a_frequent_word_pair_are_told_apart_by_the_words_around_it(spark):
+    lines = [" ".join([*(f"w{k}x{at}" for at in range(12)), "of", "the", *(f"w{k}y{at}" for at in range(12))]) for k in range(100)]
+    docs = spark.createDataFrame([(line,) for line in lines], "text string")
+    common = np.full(1 << 20, 9, np.uint8)
+    pair = line_dedup._pair_hashes(*line_dedup._words_of_lines(*tx.texts(pa.array(["of the"])))[:2])
+    common[(pair >> np.uint64(44)).astype(np.int64)] = 0  # so that each line lists this pair
+    listed = line_dedup._listed_pairs(docs, common, 5, 0.8)
+    assert listed.groupBy(F.shiftright("pair", 24)).count().agg(F.max("count")).first()[0] > line_dedup.FEW
+    assert line_dedup._first_links(listed, 0.8, thorough=False).where("b IS NULL").count() == 0
+
+
+def test_short_lines_do_not_list_their_commonest_pairs(spark):
+    hashes, line, *_ = line_dedup._words_of_lines(*tx.texts(pa.array(["one two three four five six seven eight nine ten"])))
+    common = np.zeros(1 << 20, np.uint8)
+    pairs = line_dedup._pair_hashes(hashes, line)
+    common[(pairs[:4] >> np.uint64(44)).astype(np.int64)] = 9
+    assert line_dedup._rare_pairs(hashes, line, np.array([10]), common, 0.8).tolist() == [4, 5, 6, 7, 8]  # 2 edits change 4 pairs at most
