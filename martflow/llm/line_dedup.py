@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import itertools
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ MIN_SIMILARITY = 0.8
 FEW = 16
 NEIGHBOURS = 4
 PART = 4096
+# Bits that tell the words of a line, at least; lines of more words than a quarter of this have more.
 WORD_BITS = 512
 # Rows that a task compares at once, at least, and from which on it cuts a group.
 PIECE = 1 << 16
@@ -45,6 +46,10 @@ _NONE = np.uint64((1 << _RANK_BITS) - 1)
 _AROUND_BITS = 24
 _PARITY_BITS = 22
 _MAX_SIZE = 1023
+# To find the word pairs of several lines, a listed pair is held as the first 36 bits of its hash and 28 bits that tell its line.
+_TAG_BITS = 28
+_BUCKET_BITS = 10
+_HELD = 1 << 20
 # Of the words around a pair: those that make four in a row with it.
 _RUNS = (0xFFF, 0x3FFC0, 0xFFF000)
 
@@ -176,28 +181,93 @@ def _keys_of_lines(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line int, key long")
 
 
-def _listed_pairs(docs: DataFrame, common: np.ndarray, min_words: int, min_similarity: float) -> DataFrame:
-    """(pair, key, facts) of every listed word pair with the words around it, its line, and the line's parities and size."""
+def _list_pairs(batches: Iterator[pa.RecordBatch], common: np.ndarray, min_words: int, min_similarity: float) -> Iterator[pa.RecordBatch]:
+    """Task side of `_listed_pairs`; equal lines count once in a task."""
+    seen: set[int] = set()
+    for batch in tx.slices(batches):
+        hashes, line, sizes, keys, _, _ = _long_lines(*tx.texts(batch.column(0)), min_words)
+        values, at = np.unique(keys, return_index=True)
+        at = np.sort(at[[k not in seen for k in values.tolist()]]) if len(at) else at
+        seen.update(values.tolist())
+        fresh = np.zeros(len(keys), bool)
+        fresh[at] = True
+        hashes, sizes, keys = hashes[fresh[line]], sizes[fresh], keys[fresh]
+        ends = np.cumsum(sizes)
+        for low in range(0, len(sizes), _LINES - 1):
+            part = slice(low, low + _LINES - 1)
+            first = ends[low] - sizes[low]
+            yield _pair_rows(hashes[first : ends[part][-1]], sizes[part], keys[part], common, min_similarity)
+
+
+def _listed_pairs(docs: DataFrame, common: np.ndarray, min_words: int, min_similarity: float, shared: np.ndarray | None = None) -> DataFrame:
+    """(pair, key, facts) of every listed word pair with the words around it, its line, and the line's parities and size.
+
+    With `shared`, the bits of `_shared_pairs`, word pairs that only one line lists are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in tx.slices(batches):
-            hashes, line, sizes, keys, _, _ = _long_lines(*tx.texts(batch.column(0)), min_words)
-            values, at = np.unique(keys, return_index=True)
-            at = np.sort(at[[k not in seen for k in values.tolist()]]) if len(at) else at
-            seen.update(values.tolist())
-            fresh = np.zeros(len(keys), bool)
-            fresh[at] = True
-            hashes, sizes, keys = hashes[fresh[line]], sizes[fresh], keys[fresh]
-            ends = np.cumsum(sizes)
-            for low in range(0, len(sizes), _LINES - 1):
-                part = slice(low, low + _LINES - 1)
-                first = ends[low] - sizes[low]
-                yield _pair_rows(hashes[first : ends[part][-1]], sizes[part], keys[part], common, min_similarity)
+        for rows in _list_pairs(batches, common, min_words, min_similarity):
+            if shared is not None:
+                slot = rows.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - (8 * len(shared)).bit_length() + 1)
+                rows = rows.filter(pa.array((shared[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)))
+            yield rows
 
     return docs.select("text").mapInArrow(run, "pair long, key long, facts int")
 
 
+def _two_of_each(values: np.ndarray) -> np.ndarray:
+    """The values in order; of those that differ in their last _TAG_BITS only, the first and the last."""
+    values = np.unique(values)
+    new = np.diff(values >> np.uint64(_TAG_BITS)) > 0
+    return values[np.append(True, new) | np.append(new, True)] if len(values) else values
+
+
+def _shared_pairs(docs: DataFrame, common: np.ndarray, min_words: int, min_similarity: float, path: str) -> np.ndarray:
+    """Bits of which those are set that the first bits of a word pair's hash number, if several lines list this pair.
+
+    Most of the rare pairs are in one line only and link nothing. Here they are told apart by 8 bytes each, in a few large
+    rows, so that only the others need to be shuffled with their lines. A task passes on two lines of a pair at most.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.uint64)]
+        for rows in itertools.chain(_list_pairs(batches, common, min_words, min_similarity), [None]):
+            if rows is not None:
+                pair, key = (column.to_numpy().view(np.uint64) for column in rows.columns[:2])
+                name = pair >> np.uint64(_TAG_BITS)
+                held.append(name << np.uint64(_TAG_BITS) | tx.mix(key ^ name) >> np.uint64(64 - _TAG_BITS))
+            if rows is None or sum(map(len, held)) >= _HELD:
+                values = _two_of_each(np.concatenate(held))
+                held = [values[:0]]
+                bucket = (values >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
+                starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+                parts = [x.tobytes() for x in np.split(values, starts[1:])] if len(starts) else []
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), pa.array(parts, pa.binary())], ["bucket", "pairs"])
+
+    def several(parts: pa.Table) -> pa.Table:
+        values = _two_of_each(np.concatenate([np.frombuffer(x, np.uint64) for x in parts["pairs"].to_pylist()]))
+        found = values[1:][np.diff(values >> np.uint64(_TAG_BITS)) == 0]
+        return pa.table({"bucket": parts["bucket"][:1], "n": [len(found)], "pairs": pa.array([found.tobytes()], pa.binary())})
+
+    (docs.select("text").mapInArrow(run, "bucket long, pairs binary").groupBy("bucket")
+     .applyInArrow(several, "bucket long, n long, pairs binary").write.parquet(path))
+    found = docs.sparkSession.read.parquet(path)
+    slot_bits = min(max((SLOTS * (found.agg(F.sum("n")).first()[0] or 0)).bit_length(), _BUCKET_BITS + 3), MAX_SLOT_BITS)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, pairs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                bits = np.zeros(1 << (slot_bits - _BUCKET_BITS), np.uint8)
+                bits[(np.frombuffer(pairs, np.uint64) >> np.uint64(64 - slot_bits)) & np.uint64(len(bits) - 1)] = 1
+                yield pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["bucket", "bits"])
+
+    marks = np.zeros((1 << _BUCKET_BITS, 1 << (slot_bits - _BUCKET_BITS - 3)), np.uint8)
+    pieces = found.where("n > 0").select("bucket", "pairs").mapInArrow(mark, "bucket long, bits binary").toArrow()
+    for bucket, bits in zip(pieces["bucket"].to_pylist(), pieces["bits"]):
+        marks[bucket] = np.frombuffer(bits.as_buffer(), np.uint8)
+    return marks.ravel()
+
+
 def _pair_rows(hashes: np.ndarray, sizes: np.ndarray, keys: np.ndarray, common: np.ndarray, min_similarity: float) -> pa.RecordBatch:
     line = np.repeat(np.arange(len(sizes)), sizes)
     at = _rare_pairs(hashes, line, sizes, common, min_similarity)
@@ -265,6 +335,11 @@ def _marks(keys: DataFrame) -> np.ndarray:
     return marks.ravel()
 
 
+def _is_marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = (keys.view(np.uint64) & np.uint64(8 * len(marks) - 1)).astype(np.int64)
+    return (marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def _pick_lines(marks: np.ndarray, min_words: int) -> callable:
     """Task side: the lines whose keys are marked, as (key, line), each once in a task."""
 
@@ -278,8 +353,7 @@ def _pick_lines(marks: np.ndarray, min_words: int) -> callable:
             if not len(lines):
                 continue
             keys = _line_keys(hashes[sizes[line] >= min_words], sizes[lines])
-            slot = (keys & np.uint64(8 * len(marks) - 1)).astype(np.int64)
-            marked = np.flatnonzero(marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+            marked = np.flatnonzero(_is_marked(marks, keys))
             starts, ends, _ = tx.lines(data, bounds)
             found = {}
             for key, at in zip(keys[marked].view(np.int64).tolist(), lines[marked].tolist()):
@@ -292,23 +366,48 @@ def _pick_lines(marks: np.ndarray, min_words: int) -> callable:
     return run
 
 
+def _few_edits(a: pa.Array, b: pa.Array, min_similarity: float) -> np.ndarray:
+    """Which texts of `a` and `b` are alike enough if their words are compared from the left up to some place and from the right after it.
+
+    This finds copies with other words and one longer or shorter passage; no text may be empty.
+    """
+    sides = []
+    for column in (a, b):
+        data, bounds = tx.texts(column)
+        first, last, line = tx.words(data, bounds)
+        sides.append((tx.hashes(data, first, last), np.bincount(line, minlength=len(column))))
+    (a_words, a_size), (b_words, b_size) = sides
+    short = np.minimum(a_size, b_size)
+    begins = np.cumsum(short) - short
+    place = np.arange(short.sum()) - np.repeat(begins, short)
+    a_end, b_end = np.cumsum(a_size), np.cumsum(b_size)
+    left = a_words[np.repeat(a_end - a_size, short) + place] != b_words[np.repeat(b_end - b_size, short) + place]
+    right = a_words[np.repeat(a_end - short, short) + place] != b_words[np.repeat(b_end - short, short) + place]
+    change = np.cumsum(left.astype(np.int64) - right)
+    before = np.append(0, change)[begins]
+    edits = np.abs(a_size - b_size) + np.add.reduceat(right.astype(np.int64), begins) + np.minimum(np.minimum.reduceat(change, begins) - before, 0)
+    return edits <= _edits_allowed(np.maximum(a_size, b_size), min_similarity)
+
+
 def _verified(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """(a, b) of the pairs (a, b, a_words, b_words) whose texts are alike enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = [edit_similarity(x.split(" "), y.split(" "), min_similarity) > 0
-                     for x, y in zip(batch.column("a_words").to_pylist(), batch.column("b_words").to_pylist())]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+        for batch in tx.slices(batches, "a_words"):
+            alike = _few_edits(batch.column("a_words"), batch.column("b_words"), min_similarity)
+            rest = np.flatnonzero(~alike)
+            alike[rest] = [edit_similarity(x.split(" "), y.split(" "), min_similarity) > 0
+                           for x, y in zip(*(batch.column(side).take(pa.array(rest)).to_pylist() for side in ("a_words", "b_words")))]
+            yield batch.select(["a", "b"]).filter(pa.array(alike))
 
     return pairs.select("a", "b", "a_words", "b_words").mapInArrow(run, "a long, b long")
 
 
 def _compare(order: np.ndarray, most: int, group: np.ndarray, pair: np.ndarray, key: np.ndarray, facts: np.ndarray, min_similarity: float,
-             root: np.ndarray | None = None, words: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+             root: np.ndarray | None = None, same_words: Callable | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(a, b): keys of lines of one group, up to `most` places apart in `order`, that may be alike; with `root`, only of different roots.
 
-    `words` holds the bits of `_word_parities` for each line.
+    `same_words` is a further test of two lines, as `_words_test` makes it.
 
     Nothing is lost here: lines that are alike have similar sizes, few words of odd number that the other has not, and
     unless one is short, four words in a row in common.
@@ -333,8 +432,8 @@ def _compare(order: np.ndarray, most: int, group: np.ndarray, pair: np.ndarray,
         edits = _edits_allowed(np.maximum(size[x], size[y]), min_similarity)
         near = (np.abs(size[x] - size[y]) <= edits) & (np.bitwise_count(parity[x] ^ parity[y]) <= 2 * edits)
         x, y = x[near], y[near]
-        if words is not None:
-            near = np.bitwise_count(words[x] ^ words[y]).sum(axis=1) <= 2 * edits[near]
+        if same_words is not None and len(x):
+            near = same_words(x, y)
             x, y = x[near], y[near]
         a.append(key[x])
         b.append(key[y])
@@ -425,16 +524,15 @@ def _first_links(listed: DataFrame, min_similarity: float, thorough: bool) -> Da
             .mapInArrow(run, "a long, b long, pair long, run int, facts int"))
 
 
-def _other_links(rest: DataFrame, roots: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+def _other_links(rest: DataFrame, roots: DataFrame, parities: DataFrame, min_similarity: float) -> DataFrame:
     """(a, b): lines that may be alike among the lines `rest` of large groups, but for those that `roots` connects already.
 
     Every two parts of a group are compared, so no task holds more than a few parts, however large the group is.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, _, _, pair, key, facts, root, words), group, _ in _whole_groups(batches, 4):
-            bits = np.frombuffer(b"".join(words), np.uint64).reshape(len(words), -1)
-            a, b = _compare(np.arange(len(key)), len(key), group, pair, key, facts, min_similarity, root, bits)
+        for (_, _, _, pair, key, facts, root, size, words), group, _ in _whole_groups(batches, 4):
+            a, b = _compare(np.arange(len(key)), len(key), group, pair, key, facts, min_similarity, root, _words_test(size, words, min_similarity))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     name = F.shiftright("pair", _AROUND_BITS)
@@ -442,59 +540,112 @@ def _other_links(rest: DataFrame, roots: DataFrame, texts: DataFrame, min_simila
             .withColumn("root", F.coalesce("root", "key")).withColumn("name", name))
     groups = rows.groupBy("name", "run").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     parts = F.ceil(F.col("n") / PART).cast("long")
-    dealt = (rows.join(groups.select("name", "run", "n"), ["name", "run"]).join(_word_parities(texts), "key")
+    dealt = (rows.join(groups.select("name", "run", "n"), ["name", "run"]).join(parities, "key")
              .withColumn("part", F.pmod(F.xxhash64("key"), parts))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-             .select(F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"), "run", "pair", "key", "facts", "root", "words"))
+             .select(F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"), "run", "pair", "key", "facts", "root", "size", "words"))
     return (dealt.repartition("lo", "hi", "run", name).sortWithinPartitions("lo", "hi", "run", "pair").mapInArrow(run, "a long, b long").distinct())
 
 
 def _word_parities(texts: DataFrame) -> DataFrame:
-    """(key, words): for each line WORD_BITS bits, each the parity of how many of its words fall to it."""
+    """(key, size, words): for each line its number of words, and bits, each the parity of how many of its words fall to it.
+
+    The number of bits is a power of 2 and at least four for each word, so that long lines are told apart as well as others.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches, "words", 1 << 16):
             data, bounds = tx.texts(batch.column(1))
             first, last, line = tx.words(data, bounds)
-            bit = (tx.hashes(data, first, last) % np.uint64(WORD_BITS)).astype(np.int64)
-            odd = np.bincount(line * WORD_BITS + bit, minlength=batch.num_rows * WORD_BITS) & 1
-            bits = np.packbits(odd.astype(np.uint8).reshape(-1, WORD_BITS), axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in bits])], ["key", "words"])
+            sizes = np.bincount(line, minlength=batch.num_rows)
+            widths = WORD_BITS << np.ceil(np.log2(np.maximum(4 * sizes / WORD_BITS, 1))).astype(np.int64)
+            ends = np.cumsum(widths)
+            bit = (tx.hashes(data, first, last) & (widths[line] - 1).astype(np.uint64)).astype(np.int64)
+            odd = np.packbits((np.bincount((ends - widths)[line] + bit, minlength=ends[-1]) & 1).astype(np.uint8))
+            words = [x.tobytes() for x in np.split(odd, ends[:-1] // 8)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(words)], ["key", "size", "words"])
 
-    return texts.select("key", "words").mapInArrow(run, "key long, words binary")
+    return texts.select("key", "words").mapInArrow(run, "key long, size long, words binary")
 
 
-def _texts_of(docs: DataFrame, keys: DataFrame, min_words: int, path: str) -> DataFrame:
-    """(key, words) of the lines with a key in column `key` of `keys`, and of a few others.
+def _words_test(size: np.ndarray, words: np.ndarray, min_similarity: float) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of two arrays of line numbers: which of these lines have so many words in common that they may be alike.
 
-    Whole documents are only scanned here, never shuffled, however many of them hold such a line.
+    Lines of similar size have the same number of bits, or one has twice as many; its halves are then laid over each other.
     """
-    docs.select("text").mapInArrow(_pick_lines(_marks(keys), min_words), "key long, words string").write.parquet(path)
-    return docs.sparkSession.read.parquet(path).dropDuplicates(["key"])
+    width = np.array([len(x) for x in words])
+    place, bits = {}, {}
+    for least in np.unique(width).tolist():
+        rows = [np.flatnonzero(width == least * times) for times in (1, 2)]
+        bits[least] = np.concatenate([np.bitwise_xor.reduce(np.frombuffer(b"".join(words[some]), np.uint64).reshape(len(some), times, least // 8), axis=1)
+                                      for times, some in enumerate(rows, 1)])
+        place[least] = np.zeros(len(words), np.int64)
+        place[least][np.concatenate(rows)] = np.arange(len(bits[least]))
+
+    def test(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        edits = _edits_allowed(np.maximum(size[x], size[y]), min_similarity)
+        near, least = np.abs(size[x] - size[y]) <= edits, np.minimum(width[x], width[y])
+        for some in bits:
+            at = np.flatnonzero(near & (least == some))
+            one, other = (bits[some][place[some][side[at]]] for side in (x, y))
+            near[at] = np.bitwise_count(one ^ other).sum(axis=1) <= 2 * edits[at]
+        return near
+
+    return test
+
+
+def _near(links: DataFrame, parities: DataFrame, min_similarity: float) -> DataFrame:
+    """The links (a, b) whose lines have so many words in common that they may be alike."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, words = (np.concatenate([batch.column(f"{side}_{name}").to_numpy(zero_copy_only=False) for side in "ab"]) for name in ("size", "words"))
+            at = np.arange(batch.num_rows)
+            yield batch.select(["a", "b"]).filter(pa.array(_words_test(size, words, min_similarity)(at, at + len(at))))
+
+    for side in "ab":
+        links = links.join(parities.toDF(side, f"{side}_size", f"{side}_words"), side)
+    return links.select("a", "b", "a_size", "b_size", "a_words", "b_words").mapInArrow(run, "a long, b long")
 
 
 def _alike(links: DataFrame, texts: DataFrame, min_similarity: float, path: str) -> DataFrame:
-    """The links (a, b) whose lines are alike enough."""
+    """The links (a, b) whose lines are alike enough. Only texts of linked lines are shuffled."""
+    spark = links.sparkSession
+    links.write.parquet(f"{path}/near")
+    links = spark.read.parquet(f"{path}/near")
+    marks = _marks(links.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_is_marked(marks, batch.column(0).to_numpy())))
+
+    texts = texts.select("key", "words").mapInArrow(run, "key long, words string").dropDuplicates(["key"])
     pairs = (links.join(texts.select(F.col("key").alias("a"), F.col("words").alias("a_words")), "a")
              .join(texts.select(F.col("key").alias("b"), F.col("words").alias("b_words")), "b"))
-    _verified(pairs, min_similarity).write.parquet(path)
-    return links.sparkSession.read.parquet(path)
+    _verified(pairs, min_similarity).write.parquet(f"{path}/alike")
+    return spark.read.parquet(f"{path}/alike")
 
 
 def _line_groups(docs: DataFrame, min_words: int, min_similarity: float, thorough: bool, root: str) -> DataFrame:
     """(node, root): keys of the lines that are connected by likeness with one of a smaller key, and the smallest."""
     spark = docs.sparkSession
-    listed = _listed_pairs(docs, common_pairs(docs), min_words, min_similarity)
+    common = common_pairs(docs)
+    shared = _shared_pairs(docs, common, min_words, min_similarity, f"{root}/shared")
+    listed = _listed_pairs(docs, common, min_words, min_similarity, shared)
     _first_links(listed, min_similarity, thorough).write.parquet(f"{root}/compared")
     compared = spark.read.parquet(f"{root}/compared")
     compared.where("b IS NOT NULL").select("a", "b").distinct().write.parquet(f"{root}/links")
     links, rest = spark.read.parquet(f"{root}/links"), compared.where("b IS NULL")
     keys = links.select(F.explode(F.array("a", "b")).alias("key")).union(rest.select("a")).distinct()
-    texts = _texts_of(docs, keys, min_words, f"{root}/texts")
-    roots = components(_alike(links, texts, min_similarity, f"{root}/alike"))
+    # Whole documents are only scanned here, never shuffled, however many of them hold such a line.
+    docs.select("text").mapInArrow(_pick_lines(_marks(keys), min_words), "key long, words string").write.parquet(f"{root}/texts")
+    texts = spark.read.parquet(f"{root}/texts")
+    _word_parities(texts).distinct().write.parquet(f"{root}/parities")
+    parities = spark.read.parquet(f"{root}/parities")
+    roots = components(_alike(_near(links, parities, min_similarity), texts, min_similarity, f"{root}/first"))
     if rest.isEmpty():
         return roots
-    others = _alike(_other_links(rest, roots, texts, min_similarity), texts, min_similarity, f"{root}/others")
+    others = _alike(_other_links(rest, roots, parities, min_similarity), texts, min_similarity, f"{root}/others")
     return components(roots.toDF("a", "b").union(others))
 
 

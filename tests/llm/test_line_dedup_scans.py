@@ -42,3 +42,33 @@ def test_short_lines_do_not_list_their_commonest_pairs(spark):
     pairs = line_dedup._pair_hashes(hashes, line)
     common[(pairs[:4] >> np.uint64(44)).astype(np.int64)] = 9
     assert line_dedup._rare_pairs(hashes, line, np.array([10]), common, 0.8).tolist() == [4, 5, 6, 7, 8]  # 2 edits change 4 pairs at most
+
+
+def test_word_pairs_that_one_line_lists_are_left_out(spark, tmp_path):
+    line = [f"word{at}" for at in range(30)]
+    lines = [" ".join(line), " ".join([*line[:29], "other"]), " ".join(f"single{at}" for at in range(30))]
+    docs = spark.createDataFrame([(text,) for text in [*lines, lines[2]]], "text string").repartition(4)
+    common = line_dedup.common_pairs(docs)
+    shared = line_dedup._shared_pairs(docs, common, 5, 0.8, f"{tmp_path}/shared")
+    every = line_dedup._listed_pairs(docs, common, 5, 0.8)
+    kept = line_dedup._listed_pairs(docs, common, 5, 0.8, shared)
+    assert every.select("key").distinct().count() == 3
+    assert kept.select("key").distinct().count() == 2  # equal lines are one line
+    several = every.distinct().groupBy(F.shiftright("pair", 24).alias("name")).count().where("count > 1").count()
+    assert kept.select(F.shiftright("pair", 24)).distinct().count() >= several > 0
+
+
+def test_long_lines_of_other_words_are_no_candidates(spark):
+    lines = [[f"w{k}x{at}" for at in range(1500)] for k in range(3)]
+    lines.append([f"new{at}" if at % 5 == 0 else word for at, word in enumerate(lines[0])])
+    lines.append(lines[0][:1230])
+    parities = line_dedup._word_parities(spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(lines)], "key long, words string"))
+    links = spark.createDataFrame([(a, b) for b in range(5) for a in range(b)], "a long, b long")
+    assert sorted(rows(line_dedup._near(links, parities, 0.8))) == [(0, 3), (0, 4)]
+
+
+def test_replaced_words_and_a_missing_passage_are_few_edits():
+    line = [f"w{at}" for at in range(50)]
+    others = [line, ["new", *line[1:]], [*line[:20], *line[28:49], "new"], [*line[:20], *line[31:]], line[::-1]]
+    few = line_dedup._few_edits(pa.array([" ".join(line)] * 5), pa.array([" ".join(x) for x in others]), 0.8)
+    assert few.tolist() == [True, True, True, False, False]
