@@ -49,7 +49,7 @@ _MAX_SIZE = 1023
 # To find the word pairs of several lines, a listed pair is held as the first 36 bits of its hash and 28 bits that tell its line.
 _TAG_BITS = 28
 _BUCKET_BITS = 10
-_HELD = 1 << 20
+_HELD = 1 << 18
 # Of the words around a pair: those that make four in a row with it.
 _RUNS = (0xFFF, 0x3FFC0, 0xFFF000)
 
